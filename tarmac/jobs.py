@@ -9,11 +9,18 @@ session's shared checkpoint directory.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.plans import flights as FL
 from tarmac.plans import marts as M
+from tarmac.plans import positions as PO
+from tarmac.plans import quality as Q
 from tarmac.plans import reports as R
 from tarmac.plans import staging as S
+from tarmac.plans import weather as W
 from tarmac.session import pin_utc, work_dir
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
@@ -150,3 +157,219 @@ def report_severity_by_airport(spark: SparkSession, root: str) -> DataFrame:
 
 def report_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
     return R.report_airport_traffic(build_mart_airport_congestion(spark, root))
+
+
+# ---------------------------------------------------------------- scoping and raw checks
+
+
+def scope_flights_monitored(spark: SparkSession, root: str) -> DataFrame:
+    """Raw flight snapshots touching a monitored airport."""
+    return FL.scope_flights_monitored(T.flight_snapshots(spark, root))
+
+
+def scope_weather_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw observations of the seven monitored stations."""
+    return W.scope_weather_stations(T.weather_reports(spark, root))
+
+
+def scope_positions_conus(spark: SparkSession, root: str) -> DataFrame:
+    """Raw aircraft states inside the continental US polling area."""
+    return PO.scope_positions_conus(T.position_states(spark, root))
+
+
+def flight_snapshot_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Flights whose newest snapshot is ambiguous."""
+    return FL.flight_snapshot_ties(T.flight_snapshots(spark, root))
+
+
+def flight_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of each flight across its snapshots."""
+    pin_utc(spark)
+    return FL.flight_status_history(T.flight_snapshots(spark, root))
+
+
+def flight_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate raw snapshots: failing rows go to a quarantine folder with reasons, passing rows onward."""
+    base = _out(spark, out, "flight_quarantine")
+    raw = T.flight_snapshots(spark, root)
+    checked = FL.quarantine_reasons(raw)
+    checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").partitionBy("date").parquet(
+        f"{base}/passed"
+    )
+    return sinks.read_folder(spark, f"{base}/quarantine").select("flight_iata", "dep_time_utc", "_fetched_at", "reasons")
+
+
+def raw_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, late rows and batches per feed and write date."""
+    return Q.raw_partition_inventory(
+        {
+            "flights": T.flight_snapshots(spark, root),
+            "weather": T.weather_reports(spark, root),
+            "positions": T.position_states(spark, root),
+        }
+    )
+
+
+def data_freshness(spark: SparkSession, root: str, check_time: datetime | None = None) -> DataFrame:
+    """Feed freshness at ``check_time``; by default at the newest flight-board fetch, when the hourly run starts."""
+    pin_utc(spark)
+    feeds = {
+        "flights": T.flight_snapshots(spark, root),
+        "weather": T.weather_reports(spark, root),
+        "positions": T.position_states(spark, root),
+    }
+    if check_time is None:
+        newest = feeds["flights"].agg(F.max(F.col("_fetched_at").cast("timestamp_ntz"))).first()[0]
+        check_time = newest or datetime(1970, 1, 1)
+    return Q.data_freshness(feeds, check_time)
+
+
+# ---------------------------------------------------------------- weather
+
+
+def weather_observations_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station and observation time, the newest fetch."""
+    return W.weather_observations_dedup(stage_weather(spark, root))
+
+
+def station_category_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours each monitored station spent in each flight category."""
+    return W.station_category_hours(weather_observations_dedup(spark, root))
+
+
+def scan_drifted_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Current and older weather files read as one table."""
+    return W.scan_drifted_weather([T.weather_reports(spark, root), T.weather_backfill(spark, root)])
+
+
+def bad_flight_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Weather-impact categories outside the accepted set."""
+    return Q.bad_flight_categories(build_mart_weather_impact(spark, root))
+
+
+# ---------------------------------------------------------------- flights
+
+
+def _staged_keyed(spark: SparkSession, root: str) -> DataFrame:
+    pin_utc(spark)
+    return S.stage_flights(T.flight_snapshots(spark, root), keep_key_text=True)
+
+
+def airport_daily_flight_stats(spark: SparkSession, root: str) -> DataFrame:
+    return FL.airport_daily_flight_stats(stage_flights(spark, root))
+
+
+def airline_ontime_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return FL.airline_ontime_ranking(stage_flights(spark, root))
+
+
+def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    return FL.route_delay_stats(stage_flights(spark, root))
+
+
+def operating_flights(spark: SparkSession, root: str) -> DataFrame:
+    return FL.operating_flights(stage_flights(spark, root))
+
+
+def rolling_delay_7d(spark: SparkSession, root: str) -> DataFrame:
+    return FL.rolling_delay_7d(stage_flights(spark, root))
+
+
+def approx_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return FL.approx_delay_percentiles(stage_flights(spark, root))
+
+
+def flights_asof_weather(spark: SparkSession, root: str, lookback_hours: int = 3) -> DataFrame:
+    """Each staged flight with the latest arrival-station report in the look-back window."""
+    return FL.flights_asof_weather(_staged_keyed(spark, root), weather_observations_dedup(spark, root), lookback_hours)
+
+
+def delay_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return FL.delay_weather_correlation(flights_asof_weather(spark, root))
+
+
+def match_tracks_to_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft seen flying each staged flight, by callsign and time window."""
+    return FL.match_tracks_to_flights(stage_flights(spark, root), stage_positions(spark, root))
+
+
+# ---------------------------------------------------------------- positions
+
+
+def geofence_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged positions paired with every monitored airport box containing them."""
+    return M.geofence_positions(stage_positions(spark, root))
+
+
+def holding_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return PO.holding_candidates(geofence_positions(spark, root))
+
+
+def position_state_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return PO.position_state_dedup(T.position_states(spark, root))
+
+
+def aircraft_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return PO.aircraft_tracks(stage_positions(spark, root))
+
+
+def detected_landings(spark: SparkSession, root: str) -> DataFrame:
+    return PO.detected_landings(geofence_positions(spark, root))
+
+
+def holding_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return PO.holding_episodes(geofence_positions(spark, root))
+
+
+def position_staleness(spark: SparkSession, root: str) -> DataFrame:
+    return PO.position_staleness(geofence_positions(spark, root))
+
+
+def top_congested_hours(spark: SparkSession, root: str) -> DataFrame:
+    return PO.top_congested_hours(geofence_positions(spark, root))
+
+
+def daily_congestion_peak(spark: SparkSession, root: str) -> DataFrame:
+    return PO.daily_congestion_peak(geofence_positions(spark, root))
+
+
+def congestion_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return PO.congestion_vs_schedule(stage_flights(spark, root), geofence_positions(spark, root))
+
+
+def congestion_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return PO.congestion_weather_correlation(geofence_positions(spark, root), weather_observations_dedup(spark, root))
+
+
+def approx_aircraft_per_airport_hour(spark: SparkSession, root: str) -> DataFrame:
+    return PO.approx_aircraft_per_airport_hour(stage_positions(spark, root))
+
+
+def approx_daily_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    return PO.approx_daily_aircraft(stage_positions(spark, root))
+
+
+def heavy_hitter_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    return PO.heavy_hitter_aircraft(geofence_positions(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three staged models and the four marts, as lazy plans."""
+    return {
+        "stage_positions": stage_positions(spark, root),
+        "stage_flights": stage_flights(spark, root),
+        "stage_weather": stage_weather(spark, root),
+        "mart_airport_delays": build_mart_airport_delays(spark, root),
+        "mart_flight_details": build_mart_flight_details(spark, root),
+        "mart_weather_impact": build_mart_weather_impact(spark, root),
+        "mart_airport_congestion": build_mart_airport_congestion(spark, root),
+    }
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """All 21 checks on the staged models and marts built from the current tables."""
+    return Q.quality_gate(build_models(spark, root))

@@ -40,8 +40,13 @@ def latest_flight_snapshots(raw_flights: DataFrame) -> DataFrame:
     return latest_per_key(raw, FLIGHT_KEY, ["_fetched_at"])
 
 
-def type_flights(latest: DataFrame) -> DataFrame:
-    """Cast and rename deduplicated raw flight rows into the staged flight layout."""
+def type_flights(latest: DataFrame, keep_key_text: bool = False) -> DataFrame:
+    """Cast and rename deduplicated raw flight rows into the staged flight layout.
+
+    With ``keep_key_text`` the raw departure-time text of the key is kept as
+    ``dep_time_text``, so (flight_iata, dep_time_text) identifies each row.
+    """
+    extra = [F.col("dep_time_utc").alias("dep_time_text")] if keep_key_text else []
     return latest.select(
         "flight_iata",
         "flight_icao",
@@ -58,16 +63,17 @@ def type_flights(latest: DataFrame) -> DataFrame:
         "cs_flight_iata",
         utc_date_of_epoch("dep_time_ts").alias("flight_date"),
         parse_timestamp("_fetched_at").alias("fetched_at"),
+        *extra,
     )
 
 
-def stage_flights(raw_flights: DataFrame) -> DataFrame:
+def stage_flights(raw_flights: DataFrame, keep_key_text: bool = False) -> DataFrame:
     """One row per flight and departure time, the newest snapshot, typed.
 
     Times read as timestamps strictly: a time text that is not a timestamp
     fails the job.  Delays and duration round halves to even.
     """
-    return type_flights(latest_flight_snapshots(raw_flights))
+    return type_flights(latest_flight_snapshots(raw_flights), keep_key_text)
 
 
 def stage_weather(raw_weather: DataFrame) -> DataFrame:
