@@ -289,7 +289,9 @@ def flights_asof_weather(flights_keyed: DataFrame, observations: DataFrame, look
 def pearson(x: str, y: str) -> F.Column:
     """Pearson correlation, NULL when fewer than two pairs or either variance is zero."""
     n = F.count(F.lit(1))
-    return F.when((n >= 2) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y))
+    vx, vy = F.var_pop(x), F.var_pop(y)
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(vx * vy))
+    return F.when((n >= 2) & (vx > 0) & (vy > 0), r)
 
 
 def delay_weather_correlation(asof: DataFrame, airports=MONITORED_AIRPORTS) -> DataFrame:
