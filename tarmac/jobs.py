@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from tarmac.plans import flights as FL
 from tarmac.plans import marts as M
 from tarmac.plans import positions as PO
+from tarmac.operators import merge as MG
 from tarmac.plans import quality as Q
+from tarmac.plans import refresh as RF
 from tarmac.plans import reports as R
 from tarmac.plans import staging as S
 from tarmac.plans import weather as W
 from tarmac.session import pin_utc, work_dir
+from tarmac.schemas import PAYLOADS as P_SCHEMA
+from tarmac.sources import payloads as P
+from tarmac.sources import raw as RAW
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
+from tarmac.streaming import jobs as ST
 
 
 def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
@@ -373,3 +379,217 @@ def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """All 21 checks on the staged models and marts built from the current tables."""
     return Q.quality_gate(build_models(spark, root))
+
+
+# ---------------------------------------------------------------- landing
+
+
+def _land(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFrame:
+    pin_utc(spark)
+    base = _out(spark, out, f"land_{feed}")
+    payloads = T.feed_payloads(spark, root)
+    counts = RAW.land_payloads(payloads, feed, f"{base}/raw")
+    counts.write.mode("overwrite").parquet(f"{base}/rejected_counts")
+    schema = P.DECODERS[feed](payloads.limit(0)).schema
+    return RAW.read_or_empty(spark, RAW.feed_folder(f"{base}/raw", feed), schema).select(*schema.names)
+
+
+def land_flight_boards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode flight-board bodies and append them to the raw flights folder by write date."""
+    return _land(spark, root, "flights", out)
+
+
+def land_weather_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode weather bodies and append them to the raw weather folder by write date."""
+    return _land(spark, root, "weather", out)
+
+
+def land_position_states(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode position bodies and append them to the raw positions folder by write date."""
+    return _land(spark, root, "positions", out)
+
+
+def payload_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bodies that land no rows, with the reason; the bodies are copied to a quarantine folder."""
+    base = _out(spark, out, "payload_rejects")
+    RAW.write_rejects(T.feed_payloads(spark, root), f"{base}/quarantine")
+    return sinks.read_folder(spark, f"{base}/quarantine").select("payload_id", "feed", "fetched_at", "http_status", "reason")
+
+
+def payload_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """JSON value types seen per feed and record field, flagging fields whose type varies."""
+    return P.payload_type_profile(T.feed_payloads(spark, root))
+
+
+def _stream_land(spark: SparkSession, root: str, feed: str, out: str | None, processing_time: str | None) -> DataFrame:
+    pin_utc(spark)
+    base = _out(spark, out, f"stream_land_{feed}")
+    query = ST.stream_land(
+        spark,
+        T.table_path(root, "feed_payloads") + "*",
+        feed,
+        f"{base}/raw/{feed}",
+        f"{base}/rejected_counts",
+        f"{base}/checkpoint",
+        processing_time=processing_time,
+    )
+    query.awaitTermination()
+    schema = P.DECODERS[feed](spark.createDataFrame([], P_SCHEMA)).schema
+    return ST.landed_rows(spark, f"{base}/raw/{feed}", schema).select(*schema.names)
+
+
+def stream_land_flights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land flight-board bodies from the payload stream, exactly once across restarts."""
+    return _stream_land(spark, root, "flights", out, None)
+
+
+def stream_land_weather(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land weather bodies from the payload stream, exactly once across restarts."""
+    return _stream_land(spark, root, "weather", out, None)
+
+
+def stream_land_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land position bodies from the payload stream, exactly once across restarts."""
+    return _stream_land(spark, root, "positions", out, None)
+
+
+# ---------------------------------------------------------------- publication and refresh
+
+
+def publish_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build, check and (only if every check passes) publish the four marts; report published row counts."""
+    pin_utc(spark)
+    base = _out(spark, out, "warehouse")
+    run_id = base.rsplit("/", 1)[-1]
+    _, counts = RF.refresh(
+        spark, T.flight_snapshots(spark, root), T.weather_reports(spark, root), T.position_states(spark, root), base, run_id
+    )
+    return counts
+
+
+def hourly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """After each landed flight batch: rebuild, check and publish; returns the last run's checks."""
+    pin_utc(spark)
+    base = _out(spark, out, "hourly_refresh")
+    source = ST.raw_stream(spark, T.table_path(root, "flight_snapshots") + "*", T.flight_snapshots(spark, root).schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        gate, _ = RF.refresh(
+            spark,
+            T.flight_snapshots(spark, root),
+            T.weather_reports(spark, root),
+            T.position_states(spark, root),
+            f"{base}/warehouse",
+            f"batch-{batch_id}",
+        )
+        ST._write_batch(gate, f"{base}/runs", batch_id)
+
+    ST._start(source, handle, f"{base}/checkpoint").awaitTermination()
+    runs = spark.read.parquet(f"{base}/runs")
+    last = runs.agg(F.max(ST.BATCH)).first()[0]
+    return runs.filter(F.col(ST.BATCH) == last).drop(ST.BATCH)
+
+
+# ---------------------------------------------------------------- persistent state
+
+
+def _write_dates(raw: DataFrame) -> list:
+    return [r[0] for r in raw.select("date").distinct().orderBy("date").collect()]
+
+
+def merge_flight_state(spark: SparkSession, root: str, out: str | None = None, batches: int = 4) -> DataFrame:
+    """Upsert flight snapshots into a persistent flight-state table, write dates applied newest group first."""
+    pin_utc(spark)
+    table = _out(spark, out, "flight_state") + "/table"
+    raw = T.flight_snapshots(spark, root)
+    dates = _write_dates(raw)
+    groups = [dates[i::batches] for i in range(batches)]
+    for group in reversed(groups):
+        if group:
+            batch = S.latest_flight_snapshots(raw.filter(F.col("date").isin(group)))
+            MG.merge_latest(spark, table, batch, list(S.FLIGHT_KEY), ["_fetched_at"])
+    state = MG.read_merged(spark, table, S.latest_flight_snapshots(raw).schema)
+    return S.type_flights(state)
+
+
+def incremental_congestion_refresh(
+    spark: SparkSession, root: str, out: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Maintain the congestion mart by recomputing only the write dates that gained rows.
+
+    The mart is stored partitioned by its hidden write date; each refresh
+    replaces exactly the partitions of the dates it is given.  Here every
+    write date of the table is applied once, in groups, latest group first.
+    """
+    pin_utc(spark)
+    folder = _out(spark, out, "congestion_incremental") + "/mart_airport_congestion"
+    raw = T.position_states(spark, root)
+    dates = _write_dates(raw)
+    for group in reversed([dates[i::batches] for i in range(batches)]):
+        if group:
+            refresh_congestion_dates(spark, raw, group, folder)
+    return sinks.read_folder(spark, folder).select(*M.CONGESTION_COLUMNS)
+
+
+def refresh_congestion_dates(spark: SparkSession, raw_positions: DataFrame, dates: list, folder: str) -> None:
+    """Recompute the congestion mart rows of the given write dates and replace just those partitions."""
+    fresh = M.mart_airport_congestion(S.stage_positions(raw_positions.filter(F.col("date").isin(dates))))
+    (
+        fresh.orderBy(*M.congestion_order())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ingestion_date")
+        .parquet(folder)
+    )
+
+
+def stream_flight_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Maintain the newest snapshot per flight from the flight-snapshot stream."""
+    pin_utc(spark)
+    base = _out(spark, out, "stream_flight_state")
+    raw_schema = T.flight_snapshots(spark, root).schema
+    source = ST.raw_stream(spark, T.table_path(root, "flight_snapshots") + "*", raw_schema)
+    ST.stream_latest(
+        spark, source, ST.flight_state_rows, list(S.FLIGHT_KEY), ["_fetched_at"], f"{base}/table", f"{base}/checkpoint"
+    ).awaitTermination()
+    empty = S.latest_flight_snapshots(spark.createDataFrame([], raw_schema))
+    return S.type_flights(MG.read_merged(spark, f"{base}/table", empty.schema))
+
+
+def stream_station_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Maintain the latest observation per weather station from the weather stream."""
+    pin_utc(spark)
+    base = _out(spark, out, "stream_station_latest")
+    raw_schema = T.weather_reports(spark, root).schema
+    source = ST.raw_stream(spark, T.table_path(root, "weather_reports") + "*", raw_schema)
+    ST.stream_latest(
+        spark, source, ST.station_latest_rows, ["icaoId"], ["obsTime", "_fetched_at"], f"{base}/table", f"{base}/checkpoint"
+    ).awaitTermination()
+    empty = ST.station_latest_rows(spark.createDataFrame([], raw_schema))
+    return ST.station_latest_view(MG.read_merged(spark, f"{base}/table", empty.schema))
+
+
+def stream_airport_congestion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Hourly congestion maintained from the position stream, late rows included."""
+    pin_utc(spark)
+    base = _out(spark, out, "stream_congestion")
+    raw_schema = T.position_states(spark, root).schema
+    source = ST.raw_stream(spark, T.table_path(root, "position_states") + "*", raw_schema)
+    ST.stream_airport_congestion(spark, source, f"{base}/partials", f"{base}/checkpoint").awaitTermination()
+    empty = ST.congestion_partials(S.stage_positions(spark.createDataFrame([], raw_schema)))
+    partials = RAW.read_or_empty(spark, f"{base}/partials", empty.schema)
+    return ST.congestion_from_partials(partials).select(*M.CONGESTION_COLUMNS)
+
+
+def stream_holding_alerts(spark: SparkSession, root: str, out: str | None = None, threshold: int = 2) -> DataFrame:
+    """Airport-hours with at least ``threshold`` holding aircraft, raised from the position stream."""
+    pin_utc(spark)
+    base = _out(spark, out, "stream_holding_alerts")
+    raw_schema = T.position_states(spark, root).schema
+    source = ST.raw_stream(spark, T.table_path(root, "position_states") + "*", raw_schema)
+    ST.stream_holding_alerts(
+        spark, source, f"{base}/sightings", f"{base}/alerts", f"{base}/checkpoint", threshold
+    ).awaitTermination()
+    empty = ST.holding_sightings(spark.createDataFrame([], raw_schema))
+    sightings = RAW.read_or_empty(spark, f"{base}/sightings", empty.schema)
+    return ST.alerts_from_sightings(sightings.drop(ST.BATCH) if ST.BATCH in sightings.columns else sightings, threshold)

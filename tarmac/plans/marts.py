@@ -244,6 +244,11 @@ def mart_airport_congestion(positions: DataFrame) -> DataFrame:
         exact_sum(F.when(airborne, F.col("velocity"))).alias("_vel_sum"),
         F.count(F.when(airborne, F.col("velocity"))).alias("_vel_n"),
     )
+    return congestion_from_aircraft(per_aircraft)
+
+
+def congestion_from_aircraft(per_aircraft: DataFrame) -> DataFrame:
+    """Second step of the congestion mart: sum per-aircraft flags and partial sums per group."""
     per_group = per_aircraft.groupBy(*CONGESTION_KEYS).agg(
         F.count(F.lit(1)).alias("aircraft_count"),
         F.sum("_ground").cast("long").alias("aircraft_on_ground"),
