@@ -14,7 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions import holding_flag
+from tarmac.operators.asof import asof_latest
 from tarmac.plans import flights as FL
+from tarmac.plans import learning as LR
 from tarmac.plans import marts as M
 from tarmac.plans import positions as PO
 from tarmac.operators import merge as MG
@@ -593,3 +596,69 @@ def stream_holding_alerts(spark: SparkSession, root: str, out: str | None = None
     empty = ST.holding_sightings(spark.createDataFrame([], raw_schema))
     sightings = RAW.read_or_empty(spark, f"{base}/sightings", empty.schema)
     return ST.alerts_from_sightings(sightings.drop(ST.BATCH) if ST.BATCH in sightings.columns else sightings, threshold)
+
+
+def flight_link_components(spark: SparkSession, root: str) -> DataFrame:
+    """Flights grouped into components linked by codeshare or by the aircraft seen flying them."""
+    flights = stage_flights(spark, root)
+    return FL.flight_link_components(flights, FL.match_tracks_to_flights(flights, stage_positions(spark, root)))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def _asof_model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Staged flights (with airline and departure airport) and their as-of arrival weather."""
+    flights = _staged_keyed(spark, root).withColumn("_station", F.concat(F.lit("K"), F.col("arr_iata")))
+    return asof_latest(
+        flights,
+        weather_observations_dedup(spark, root),
+        left_id=["flight_iata", "dep_time_text"],
+        left_station="_station",
+        left_time="arr_scheduled_utc",
+        right_station="icao_id",
+        right_time="obs_timestamp",
+        right_columns=["flight_category", "temp_c", "wind_speed_knots", "visibility"],
+        lookback_seconds=3 * 3600,
+    )
+
+
+def delay_risk_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Chance of arriving more than 15 minutes late, trained before the cut-off, scored after it."""
+    model_path = _out(spark, out, "delay_risk_model") + "/model"
+    return LR.delay_risk_model(_asof_model_rows(spark, root), model_path)
+
+
+def congestion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-hour tracked aircraft per monitored airport, forecast from recent counts and weather."""
+    return LR.congestion_forecast(
+        PO.hourly_aircraft(geofence_positions(spark, root)), weather_observations_dedup(spark, root)
+    )
+
+
+def holding_hotspot_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Spatial hotspots of possible-holding positions per monitored airport."""
+    boxed = geofence_positions(spark, root).filter(holding_flag())
+    return LR.holding_hotspot_clusters(boxed, k)
+
+
+# ---------------------------------------------------------------- raw folder maintenance
+
+
+def backfill_weather_history(spark: SparkSession, raw_weather_folder: str, older: DataFrame) -> DataFrame:
+    """Insert older weather rows missing from the raw weather folder; returns the folder's rows after.
+
+    A row is missing when no current row has its (icaoId, obsTime,
+    _fetched_at); of older rows sharing a triple one is inserted.  The
+    folder is read in the merged drifted layout and appended to, so a rerun
+    inserts nothing.
+    """
+    current = W.align_weather(spark.read.parquet(raw_weather_folder))
+    missing = W.backfill_rows(current, W.align_weather(older)).checkpoint()
+    missing.write.mode("append").partitionBy("date").parquet(raw_weather_folder)
+    return W.align_weather(spark.read.parquet(raw_weather_folder))
+
+
+def compact_position_partitions(spark: SparkSession, raw_positions_folder: str, dates: list | None = None) -> DataFrame:
+    """Rewrite the raw positions folder's date partitions into few large files, rows unchanged."""
+    return RAW.compact_partitions(spark, raw_positions_folder, work_dir(spark, "compaction"), dates)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import MONITORED_AIRPORTS, parse_timestamp, safe_percent, severity_rank
 from tarmac.operators.asof import asof_latest
+from tarmac.operators.graph import connected_components
 from tarmac.operators.sequence import DAY, HOUR, epoch_seconds, with_previous, with_running
 from tarmac.plans.staging import FLIGHT_KEY
 
@@ -351,3 +352,48 @@ def match_tracks_to_flights(
         F.max("position_timestamp").alias("last_seen"),
     )
 
+
+
+# ---------------------------------------------------------------- linked flights
+
+
+def _flight_node(flight_iata: str, dep: str) -> F.Column:
+    return F.struct(F.lit(0).alias("kind"), F.col(flight_iata).alias("id"), F.col(dep).alias("dep"))
+
+
+def _aircraft_node(icao24: str) -> F.Column:
+    return F.struct(F.lit(1).alias("kind"), F.col(icao24).alias("id"), F.lit(None).cast("timestamp_ntz").alias("dep"))
+
+
+def flight_link_components(flights: DataFrame, matches: DataFrame) -> DataFrame:
+    """Connected components of flights linked by codeshare or by a shared tracked aircraft.
+
+    Aircraft become nodes of their own (flight - aircraft - flight), so a
+    busy aircraft adds one edge per flight instead of one per pair of its
+    flights.  Flight nodes order before aircraft nodes, so each component's
+    smallest node is its smallest flight by (flight_iata, dep_scheduled_utc),
+    NULL first.
+    """
+    nodes = flights.select("flight_iata", "dep_scheduled_utc").distinct()
+    op = flights.select(F.col("flight_iata").alias("_op"), F.col("dep_scheduled_utc").alias("_op_dep"))
+    cs = flights.filter(F.col("cs_flight_iata").isNotNull() & F.col("dep_scheduled_utc").isNotNull())
+    codeshare = cs.join(
+        op, (cs["cs_flight_iata"] == op["_op"]) & (cs["dep_scheduled_utc"] == op["_op_dep"]), "inner"
+    ).select(_flight_node("flight_iata", "dep_scheduled_utc").alias("a"), _flight_node("_op", "_op_dep").alias("b"))
+    shared = matches.select(
+        _flight_node("flight_iata", "dep_scheduled_utc").alias("a"), _aircraft_node("icao24").alias("b")
+    )
+    comps = connected_components(codeshare.unionByName(shared))
+    flight_comps = comps.filter(F.col("node.kind") == 0)
+    keyed = nodes.withColumn("node", _flight_node("flight_iata", "dep_scheduled_utc"))
+    labelled = keyed.join(flight_comps, "node", "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("node"))
+    )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select(
+        "flight_iata",
+        "dep_scheduled_utc",
+        F.col("component.id").alias("component_flight_iata"),
+        F.col("component.dep").alias("component_dep_utc"),
+        "component_size",
+    )
