@@ -653,10 +653,10 @@ def backfill_weather_history(spark: SparkSession, raw_weather_folder: str, older
     folder is read in the merged drifted layout and appended to, so a rerun
     inserts nothing.
     """
-    current = W.align_weather(spark.read.parquet(raw_weather_folder))
+    current = W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))
     missing = W.backfill_rows(current, W.align_weather(older)).checkpoint()
     missing.write.mode("append").partitionBy("date").parquet(raw_weather_folder)
-    return W.align_weather(spark.read.parquet(raw_weather_folder))
+    return W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))
 
 
 def compact_position_partitions(spark: SparkSession, raw_positions_folder: str, dates: list | None = None) -> DataFrame:

@@ -93,3 +93,24 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
 
 def test_stream_payload_schema_is_declared():
     assert [f.name for f in PAYLOADS] == ["payload_id", "feed", "request", "fetched_at", "http_status", "body"]
+
+
+def test_backfill_rerun_inserts_nothing(spark, tmp_path):
+    root = f"{data_root()}/odd"
+    folder = str(tmp_path / "weather")
+    T.weather_reports(spark, root).write.partitionBy("date").parquet(folder)
+    older = T.weather_backfill(spark, root)
+    first = jobs.backfill_weather_history(spark, folder, older).count()
+    second = jobs.backfill_weather_history(spark, folder, older).count()
+    assert first == second
+    assert first >= T.weather_reports(spark, root).count()
+
+
+def test_compaction_keeps_rows(spark, tmp_path):
+    root = f"{data_root()}/odd"
+    folder = str(tmp_path / "positions")
+    T.position_states(spark, root).repartition(40).write.partitionBy("date").parquet(folder)
+    report = jobs.compact_position_partitions(spark, folder).collect()
+    assert report and all(r.unchanged and r.rows_before == r.rows_after for r in report)
+    again = jobs.compact_position_partitions(spark, folder).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, report))
