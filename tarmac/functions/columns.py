@@ -30,10 +30,15 @@ def _c(col: Column | str) -> Column:
 def parse_timestamp(col: Column | str) -> Column:
     """Text such as ``2025-01-06 13:00`` or ``2025-01-06T13:00:01.5514+00:00`` to a zone-less timestamp.
 
-    Any offset is dropped, microseconds are kept.  The cast is strict: text
-    that is not a timestamp fails the job instead of turning into NULL.
+    Any offset is dropped, microseconds are kept.  The conversion is strict
+    whatever the session's ANSI setting: text that is not a timestamp fails
+    the job instead of turning into NULL.
     """
-    return _c(col).cast("timestamp_ntz")
+    c = _c(col)
+    parsed = c.try_cast("timestamp_ntz")
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unreadable timestamp: "), c))).otherwise(
+        parsed
+    )
 
 
 def epoch_timestamp(col: Column | str) -> Column:

@@ -19,6 +19,7 @@ from tarmac.operators.asof import asof_latest
 from tarmac.plans import flights as FL
 from tarmac.plans import learning as LR
 from tarmac.plans import marts as M
+from tarmac.plans import pair_reports as PR
 from tarmac.plans import positions as PO
 from tarmac.operators import merge as MG
 from tarmac.plans import quality as Q
@@ -129,11 +130,13 @@ def report_flight_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_most_delayed(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_most_delayed(build_mart_flight_details(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_most_delayed(*_staged(spark, root))
 
 
 def report_airline_delays(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_airline_delays(build_mart_flight_details(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_airline_delays(*_staged(spark, root))
 
 
 def report_weather_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -149,19 +152,23 @@ def report_holding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_airport_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_airport_ranking(build_mart_flight_details(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_airport_ranking(*_staged(spark, root))
 
 
 def report_headline(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_headline(build_mart_flight_details(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_headline(*_staged(spark, root))
 
 
 def report_delay_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_delay_by_category(build_mart_weather_impact(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_delay_by_category(*_staged(spark, root))
 
 
 def report_severity_by_airport(spark: SparkSession, root: str) -> DataFrame:
-    return R.report_severity_by_airport(build_mart_weather_impact(spark, root))
+    """Computed from per-flight and per-station aggregates; equal to the report over the pair mart."""
+    return PR.report_severity_by_airport(*_staged(spark, root))
 
 
 def report_airport_traffic(spark: SparkSession, root: str) -> DataFrame:

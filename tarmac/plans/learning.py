@@ -60,13 +60,15 @@ def delay_features(asof_flights: DataFrame) -> DataFrame:
 
 
 def delay_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(_CATEGORICAL), outputCols=[f"{c}_ix" for c in _CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_oh" for c in _CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in _CATEGORICAL] + list(_NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label_num", regParam=0.01, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def delay_risk_model(asof_flights: DataFrame, model_path: str, test_days: int = TEST_DAYS) -> DataFrame:
@@ -75,7 +77,7 @@ def delay_risk_model(asof_flights: DataFrame, model_path: str, test_days: int =
     The fitted pipeline is saved to ``model_path``.  Returns one row per test
     flight with its label and predicted probability of a late arrival.
     """
-    rows = delay_features(asof_flights).withColumn("label_num", F.col("label").cast("double"))
+    rows = delay_features(asof_flights).withColumn("label_num", F.col("label").cast("double")).persist()
     last = rows.agg(F.max("flight_date")).first()[0]
     if last is None:
         return rows.select("flight_iata", "dep_scheduled_utc", "label", F.lit(None).cast("double").alias("probability"))
@@ -182,7 +184,7 @@ def holding_hotspot_clusters(candidates: DataFrame, k: int = 3, airports=MONITOR
     pts = candidates.select(
         "airport_iata", "icao24", "latitude", "longitude",
         (F.col("longitude") * F.cos(F.radians("latitude"))).alias("_x"),
-    ).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).persist()
     results = None
     for airport in airports:
         mine = pts.filter(F.col("airport_iata") == airport)

@@ -37,3 +37,23 @@ def work_dir(spark: SparkSession, purpose: str, run_id: str | None = None) -> st
     """A folder for one run of one job, below the session's shared checkpoint folder."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/tarmac/{purpose}/{run_id}"
+
+
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Settings suggested for large clusters, to pass to ``SparkSession.builder.config``.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones at run time; the explicit skew handling in the operators does not
+    depend on it.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+    }

@@ -115,3 +115,11 @@ def test_congestion_and_holding(spark):
     assert (jfk["avg_airborne_altitude_ft"], jfk["avg_airborne_velocity_ms"]) == (750.0, 90.0)
     holding = {r["airport_iata"]: r["holding_pct"] for r in R.report_holding(mart).collect()}
     assert holding == {"EWR": 50.0, "JFK": 50.0}
+
+
+def test_unreadable_time_fails_staging(spark):
+    bad = spark.createDataFrame([_flight("ZZ9", "ZZ", "EWR", "ORD", 10, "active", 1.0, 11)], FLIGHT_SCHEMA).withColumn(
+        "dep_time_utc", F.lit("not a time")
+    )
+    with pytest.raises(Exception, match="unreadable timestamp"):
+        S.stage_flights(bad).collect()
