@@ -669,3 +669,8 @@ def backfill_weather_history(spark: SparkSession, raw_weather_folder: str, older
 def compact_position_partitions(spark: SparkSession, raw_positions_folder: str, dates: list | None = None) -> DataFrame:
     """Rewrite the raw positions folder's date partitions into few large files, rows unchanged."""
     return RAW.compact_partitions(spark, raw_positions_folder, work_dir(spark, "compaction"), dates)
+
+
+def mart_airport_delays_asof(spark: SparkSession, root: str) -> DataFrame:
+    """Delay statistics per airport, day and the weather reported before arrival, each flight once."""
+    return M.mart_airport_delays_asof(_asof_model_rows(spark, root))

@@ -288,3 +288,40 @@ CONGESTION_COLUMNS = (
     "avg_airborne_altitude_ft",
     "avg_airborne_velocity_ms",
 )
+
+
+def mart_airport_delays_asof(asof_flights: DataFrame) -> DataFrame:
+    """Delay statistics per arrival airport, day and the category of the last report before arrival.
+
+    The time-aware counterpart of :func:`mart_airport_delays`: each staged
+    flight counts once, under the category of its as-of arrival report (NULL
+    when no report falls in the look-back window).  Same columns and rounding.
+    """
+    agg = asof_flights.groupBy(
+        F.col("arr_iata").alias("airport_iata"), "flight_date", F.col("flight_category").alias("weather_category")
+    ).agg(
+        F.count(F.lit(1)).alias("total_flights"),
+        F.count(F.when(F.col("flight_status") == "cancelled", 1)).alias("cancelled_flights"),
+        F.count(F.when(F.col("arr_delay_minutes") > 0, 1)).alias("delayed_flights"),
+        F.sum("arr_delay_minutes").alias("_delay_sum"),
+        F.count("arr_delay_minutes").alias("_delay_n"),
+        F.max("arr_delay_minutes").alias("max_delay_minutes"),
+        exact_sum("temp_c").alias("_temp_sum"),
+        F.count("temp_c").alias("_temp_n"),
+        F.sum("wind_speed_knots").alias("_wind_sum"),
+        F.count("wind_speed_knots").alias("_wind_n"),
+    )
+    return agg.select(
+        "airport_iata",
+        "flight_date",
+        "weather_category",
+        "total_flights",
+        "cancelled_flights",
+        "delayed_flights",
+        round_half_away(exact_mean("_delay_sum", "_delay_n"), 2).alias("avg_delay_minutes"),
+        "max_delay_minutes",
+        safe_percent("cancelled_flights", "total_flights", 2).alias("cancellation_rate_pct"),
+        safe_percent("delayed_flights", "total_flights", 2).alias("delay_rate_pct"),
+        round_half_away(exact_mean("_temp_sum", "_temp_n"), 1).alias("avg_temp_c"),
+        round_half_away(exact_mean("_wind_sum", "_wind_n"), 1).alias("avg_wind_speed_knots"),
+    )

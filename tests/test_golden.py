@@ -123,3 +123,23 @@ def test_unreadable_time_fails_staging(spark):
     )
     with pytest.raises(Exception, match="unreadable timestamp"):
         S.stage_flights(bad).collect()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["report_airline_delays", "report_airport_ranking", "report_headline", "report_most_delayed",
+     "report_delay_by_category", "report_severity_by_airport"],
+)
+def test_pair_reports_equal_reports_over_pair_marts(spark, name):
+    from tarmac import jobs
+    from tarmac.plans import pair_reports as PR
+    from tests.compare import assert_same_rows, spark_rows
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/odd"
+    flights, weather = jobs.stage_flights(spark, root), jobs.stage_weather(spark, root)
+    uses_impact = name in ("report_delay_by_category", "report_severity_by_airport")
+    mart = M.mart_weather_impact(flights, weather) if uses_impact else M.mart_flight_details(
+        M.flights_with_weather(flights, weather)
+    )
+    assert_same_rows(spark_rows(getattr(PR, name)(flights, weather)), spark_rows(getattr(R, name)(mart)))
