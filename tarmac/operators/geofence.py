@@ -70,3 +70,11 @@ def geofence(
     if with_name:
         out = out.withColumn("airport_name", airport_name("airport_iata", boxes))
     return out
+
+
+def airport_boxes(spark, boxes: Sequence[Box] = AIRPORT_BOXES) -> DataFrame:
+    """The airport areas as a small DataFrame (for joins against large box lists or for display)."""
+    return spark.createDataFrame(
+        [(b.airport_iata, b.airport_name, b.lat_min, b.lat_max, b.lon_min, b.lon_max) for b in boxes],
+        "airport_iata string, airport_name string, lat_min double, lat_max double, lon_min double, lon_max double",
+    )

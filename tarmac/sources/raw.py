@@ -123,3 +123,17 @@ def compact_partitions(
         F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
         same.alias("unchanged"),
     )
+
+
+def scan_raw(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
+    """Every Parquet file below a feed's folder, with the ``date`` partition discovered."""
+    return spark.read.parquet(feed_folder(raw_root, feed))
+
+
+def scan_drifted(spark: SparkSession, paths: Sequence[str], align) -> DataFrame:
+    """Read file groups whose schemas differ, each with its own schema, cast by ``align`` and unioned by name."""
+    frames = [align(spark.read.parquet(p)) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
