@@ -387,8 +387,15 @@ def build_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """All 21 checks on the staged models and marts built from the current tables."""
-    return Q.quality_gate(build_models(spark, root))
+    """All 21 checks on the staged models and marts built from the current tables.
+
+    The two pair marts are not materialised: their failure counts come from
+    flights weighted by their pair multiplicity.
+    """
+    models = build_models(spark, root)
+    pair_checks = PR.pair_mart_checks(models["stage_flights"], models["stage_weather"])
+    checked = {k: v for k, v in models.items() if k not in ("mart_flight_details", "mart_weather_impact")}
+    return Q.quality_gate(checked, pair_checks)
 
 
 # ---------------------------------------------------------------- landing
