@@ -27,7 +27,7 @@ from tarmac.plans import refresh as RF
 from tarmac.plans import reports as R
 from tarmac.plans import staging as S
 from tarmac.plans import weather as W
-from tarmac.session import pin_utc, work_dir
+from tarmac.session import checkpoint_root, pin_utc, work_dir
 from tarmac.schemas import PAYLOADS as P_SCHEMA
 from tarmac.sources import payloads as P
 from tarmac.sources import raw as RAW
@@ -668,6 +668,7 @@ def backfill_weather_history(spark: SparkSession, raw_weather_folder: str, older
     inserts nothing.
     """
     current = W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))
+    checkpoint_root(spark)
     missing = W.backfill_rows(current, W.align_weather(older)).checkpoint()
     missing.write.mode("append").partitionBy("date").parquet(raw_weather_folder)
     return W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))

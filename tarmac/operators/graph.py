@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("a") != F.col("b")).distinct()
@@ -49,6 +51,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None) -> Dat
     stops changing; ``max_rounds`` only guards against a runaway loop and is
     unlimited by default.
     """
+    checkpoint_root(edges.sparkSession)
     current = _canonical(edges.select("a", "b")).checkpoint()
     previous = _signature(current)
     rounds = 0

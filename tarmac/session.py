@@ -8,6 +8,7 @@ here.  Callers (and tests) that run without one must set it themselves.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,15 +22,23 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    A local-mode session without one (a laptop or a test) gets a fresh
+    folder of its own; a cluster session without one is an error, since only
+    the deployment knows a folder every executor can reach.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a location every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir to a location every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-checkpoints-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
