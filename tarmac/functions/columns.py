@@ -58,8 +58,9 @@ def fetch_date(col: Column | str) -> Column:
 
 
 def truncate_hour(col: Column | str) -> Column:
-    """Floor a zone-less timestamp to its hour, staying zone-less."""
-    return F.date_trunc("hour", _c(col)).cast("timestamp_ntz")
+    """Floor a zone-less timestamp to its hour, staying zone-less (built from its fields, so no time zone applies)."""
+    c = _c(col)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def to_integer(col: Column | str) -> Column:
