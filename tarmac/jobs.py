@@ -524,7 +524,7 @@ def merge_flight_state(spark: SparkSession, root: str, out: str | None = None, b
     for group in reversed(groups):
         if group:
             batch = S.latest_flight_snapshots(raw.filter(F.col("date").isin(group)))
-            MG.merge_latest(spark, table, batch, list(S.FLIGHT_KEY), ["_fetched_at"])
+            MG.merge_latest(spark, table, batch, list(S.FLIGHT_KEY), ["_fetched_at"], partition=ST.flight_state_partition())
     state = MG.read_merged(spark, table, S.latest_flight_snapshots(raw).schema)
     return S.type_flights(state)
 
@@ -567,7 +567,14 @@ def stream_flight_state(spark: SparkSession, root: str, out: str | None = None)
     raw_schema = T.flight_snapshots(spark, root).schema
     source = ST.raw_stream(spark, T.table_path(root, "flight_snapshots") + "*", raw_schema)
     ST.stream_latest(
-        spark, source, ST.flight_state_rows, list(S.FLIGHT_KEY), ["_fetched_at"], f"{base}/table", f"{base}/checkpoint"
+        spark,
+        source,
+        ST.flight_state_rows,
+        list(S.FLIGHT_KEY),
+        ["_fetched_at"],
+        f"{base}/table",
+        f"{base}/checkpoint",
+        partition=ST.flight_state_partition(),
     ).awaitTermination()
     empty = S.latest_flight_snapshots(spark.createDataFrame([], raw_schema))
     return S.type_flights(MG.read_merged(spark, f"{base}/table", empty.schema))
@@ -609,7 +616,7 @@ def stream_holding_alerts(spark: SparkSession, root: str, out: str | None = None
     ).awaitTermination()
     empty = ST.holding_sightings(spark.createDataFrame([], raw_schema))
     sightings = RAW.read_or_empty(spark, f"{base}/sightings", empty.schema)
-    return ST.alerts_from_sightings(sightings.drop(ST.BATCH) if ST.BATCH in sightings.columns else sightings, threshold)
+    return ST.alerts_from_sightings(sightings.select(*empty.columns), threshold)
 
 
 def flight_link_components(spark: SparkSession, root: str) -> DataFrame:
