@@ -1,4 +1,4 @@
-"""Reference SQL stating what some jobs return, written for DuckDB over the raw tables.
+"""Independent SQL stating what some jobs return, written for DuckDB over the raw tables.
 
 Each ``<job>.sql`` file is a standalone query over views named like the raw
 tables.  A line ``-- include: other`` is replaced by ``other AS (<other.sql>),``
