@@ -114,3 +114,16 @@ def test_compaction_keeps_rows(spark, tmp_path):
     assert report and all(r.unchanged and r.rows_before == r.rows_after for r in report)
     again = jobs.compact_position_partitions(spark, folder).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, report))
+
+
+def test_continuous_landing_starts_and_lands(spark, tmp_path):
+    root = f"{data_root()}/sf0.001"
+    query = ST.start_continuous_landing(spark, T.table_path(root, "feed_payloads") + "*", "positions",
+                                        str(tmp_path / "live"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    schema = jobs.land_position_states(spark, root).schema
+    got = ST.landed_rows(spark, str(tmp_path / "live/raw/positions"), schema).select(*schema.names)
+    assert_same_rows(spark_rows(got), spark_rows(jobs.land_position_states(spark, root)))
