@@ -392,10 +392,15 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     The two pair marts are not materialised: their failure counts come from
     flights weighted by their pair multiplicity.
     """
-    models = build_models(spark, root)
-    pair_checks = PR.pair_mart_checks(models["stage_flights"], models["stage_weather"])
-    checked = {k: v for k, v in models.items() if k not in ("mart_flight_details", "mart_weather_impact")}
-    return Q.quality_gate(checked, pair_checks)
+    flights, weather, positions = stage_flights(spark, root), stage_weather(spark, root), stage_positions(spark, root)
+    checked = {
+        "stage_positions": positions,
+        "stage_flights": flights,
+        "stage_weather": weather,
+        "mart_airport_delays": M.mart_airport_delays(flights, weather),
+        "mart_airport_congestion": M.mart_airport_congestion(positions),
+    }
+    return Q.quality_gate(checked, PR.pair_mart_checks(flights, weather))
 
 
 # ---------------------------------------------------------------- landing

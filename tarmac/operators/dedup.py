@@ -25,18 +25,25 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in df.columns])
 
 
+def _ranked(df: DataFrame, order_by: Sequence[Column | str]) -> Column:
+    """Struct of the ordering columns followed by the whole row; its maximum is the wanted row."""
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], whole_row(df).alias("_row"))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The whole row with the greatest ``order_by`` value per ``keys``; NULL keys form groups.
 
     Rows tied on ``order_by`` are resolved by the greatest whole row (columns
-    compared in order, NULL lowest), so the choice is deterministic.
+    compared in order, NULL lowest), so the choice is deterministic.  One
+    ``max`` over (ordering, row) keeps a single struct per group in the
+    aggregation buffer.
     """
     cols = df.columns
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by], whole_row(df).alias("_tie"))
     return (
         df.groupBy(*[F.col(k) for k in keys])
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+        .agg(F.max(_ranked(df, order_by)).alias("_m"))
+        .select(*[F.col(f"_m._row.{c}").alias(c) for c in cols])
     )
 
 
@@ -45,12 +52,8 @@ def latest_per_key_with_count(
 ) -> DataFrame:
     """Like :func:`latest_per_key`, also returning the size of each key group."""
     cols = df.columns
-    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by], whole_row(df).alias("_tie"))
     return (
         df.groupBy(*[F.col(k) for k in keys])
-        .agg(
-            F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"),
-            F.count(F.lit(1)).alias(count_name),
-        )
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols], F.col(count_name))
+        .agg(F.max(_ranked(df, order_by)).alias("_m"), F.count(F.lit(1)).alias(count_name))
+        .select(*[F.col(f"_m._row.{c}").alias(c) for c in cols], F.col(count_name))
     )
