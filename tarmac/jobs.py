@@ -74,14 +74,17 @@ def flights_with_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_mart_airport_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and cancellation statistics per arrival airport, day and weather category (lazy, not written)."""
     return M.mart_airport_delays(*_staged(spark, root))
 
 
 def build_mart_flight_details(spark: SparkSession, root: str) -> DataFrame:
+    """Flight-weather pair fact table (lazy, not written)."""
     return M.mart_flight_details(M.flights_with_weather(*_staged(spark, root)))
 
 
 def build_mart_weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Flight-weather pairs with a known category, category pair counts and severity (lazy)."""
     return M.mart_weather_impact(*_staged(spark, root))
 
 
@@ -98,12 +101,14 @@ def mart_airport_delays(spark: SparkSession, root: str, out: str | None = None)
 
 
 def mart_flight_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the flight-details mart, overwrite its folder (date desc, arrival asc) and return it."""
     folder = _out(spark, out, "marts") + "/mart_flight_details"
     sinks.write_mart(build_mart_flight_details(spark, root), folder, M.flight_details_order())
     return sinks.read_folder(spark, folder)
 
 
 def mart_weather_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build the weather-impact mart, overwrite its folder (date desc, severity desc) and return it."""
     folder = _out(spark, out, "marts") + "/mart_weather_impact"
     sinks.write_mart(build_mart_weather_impact(spark, root), folder, M.weather_impact_order())
     return sinks.read_folder(spark, folder)
@@ -122,10 +127,12 @@ def mart_airport_congestion(spark: SparkSession, root: str, out: str | None = No
 
 
 def report_airport_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Delay statistics of the monitored airports, newest dates and busiest groups first."""
     return R.report_airport_delays(build_mart_airport_delays(spark, root))
 
 
 def report_flight_details(spark: SparkSession, root: str) -> DataFrame:
+    """Flight-weather rows arriving at monitored airports, newest dates and longest delays first."""
     return R.report_flight_details(build_mart_flight_details(spark, root))
 
 
@@ -140,14 +147,17 @@ def report_airline_delays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_weather_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Weather-impact rows at monitored airports, newest dates and worst weather first."""
     return R.report_weather_impact(build_mart_weather_impact(spark, root))
 
 
 def report_congestion(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly congestion at monitored airports, newest hours first."""
     return R.report_congestion(build_mart_airport_congestion(spark, root))
 
 
 def report_holding(spark: SparkSession, root: str) -> DataFrame:
+    """Airport-hours with possible holding and the share of airborne aircraft holding."""
     return R.report_holding(build_mart_airport_congestion(spark, root))
 
 
@@ -172,6 +182,7 @@ def report_severity_by_airport(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked, airborne and holding aircraft-hours per monitored airport."""
     return R.report_airport_traffic(build_mart_airport_congestion(spark, root))
 
 
@@ -273,26 +284,32 @@ def _staged_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airport_daily_flight_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and cancellation statistics per arrival airport and day, each flight once."""
     return FL.airport_daily_flight_stats(stage_flights(spark, root))
 
 
 def airline_ontime_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Airlines ranked by share of reported arrivals without delay."""
     return FL.airline_ontime_ranking(stage_flights(spark, root))
 
 
 def route_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Flights, mean delay, cancellation rate and mean duration per directed route."""
     return FL.route_delay_stats(stage_flights(spark, root))
 
 
 def operating_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Operating flights with the number of their codeshare copies."""
     return FL.operating_flights(stage_flights(spark, root))
 
 
 def rolling_delay_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day flights and mean arrival delay per monitored airport and day."""
     return FL.rolling_delay_7d(stage_flights(spark, root))
 
 
 def approx_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile arrival delay per monitored airport."""
     return FL.approx_delay_percentiles(stage_flights(spark, root))
 
 
@@ -302,6 +319,7 @@ def flights_asof_weather(spark: SparkSession, root: str, lookback_hours: int = 3
 
 
 def delay_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of arrival delay with the as-of weather severity, per monitored airport."""
     return FL.delay_weather_correlation(flights_asof_weather(spark, root))
 
 
@@ -319,54 +337,67 @@ def geofence_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holding_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Box-matched positions meeting the possible-holding rule."""
     return PO.holding_candidates(geofence_positions(spark, root))
 
 
 def position_state_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per aircraft address and position time, with sightings and distinct positions."""
     return PO.position_state_dedup(T.position_states(spark, root))
 
 
 def aircraft_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each aircraft's sightings split into tracks at gaps over ten minutes."""
     return PO.aircraft_tracks(stage_positions(spark, root))
 
 
 def detected_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne-then-ground sightings within an airport area, at most ten minutes apart."""
     return PO.detected_landings(geofence_positions(spark, root))
 
 
 def holding_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous possible-holding runs per aircraft and airport area."""
     return PO.holding_episodes(geofence_positions(spark, root))
 
 
 def position_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Stale and untimed positions per airport area and fetch day."""
     return PO.position_staleness(geofence_positions(spark, root))
 
 
 def top_congested_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest airport-hours by distinct aircraft."""
     return PO.top_congested_hours(geofence_positions(spark, root))
 
 
 def daily_congestion_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Each airport area's busiest hour per day."""
     return PO.daily_congestion_peak(geofence_positions(spark, root))
 
 
 def congestion_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled movements against tracked aircraft per monitored airport and hour."""
     return PO.congestion_vs_schedule(stage_flights(spark, root), geofence_positions(spark, root))
 
 
 def congestion_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of hourly tracked aircraft with the prevailing weather severity."""
     return PO.congestion_weather_correlation(geofence_positions(spark, root), weather_observations_dedup(spark, root))
 
 
 def approx_aircraft_per_airport_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct and airborne aircraft per congestion group."""
     return PO.approx_aircraft_per_airport_hour(stage_positions(spark, root))
 
 
 def approx_daily_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and approximate distinct aircraft per day."""
     return PO.approx_daily_aircraft(stage_positions(spark, root))
 
 
 def heavy_hitter_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft addresses with at least 1% of an airport area's sightings."""
     return PO.heavy_hitter_aircraft(geofence_positions(spark, root))
 
 
