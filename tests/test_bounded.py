@@ -99,3 +99,38 @@ def test_delay_risk_model_scores_test_rows(spark):
             wins += lo + 0.5 * (hi - lo)
         auc = wins / (len(pos) * len(neg))
         assert auc >= 0.6, auc
+
+
+def test_holding_hotspots_partition_candidates(spark):
+    from tarmac.functions import holding_flag
+    from tarmac.operators.geofence import AIRPORT_BOXES
+
+    root = f"{data_root()}/sf0.01"
+    candidates = jobs.geofence_positions(spark, root).filter(holding_flag())
+    per_airport = {r.airport_iata: r.n for r in candidates.groupBy("airport_iata").agg(F.count(F.lit(1)).alias("n")).collect()}
+    clusters = jobs.holding_hotspot_clusters(spark, root, k=3).collect()
+    boxes = {b.airport_iata: b for b in AIRPORT_BOXES}
+    totals: dict = {}
+    for c in clusters:
+        b = boxes[c.airport_iata]
+        assert b.lat_min <= c.center_latitude <= b.lat_max and b.lon_min <= c.center_longitude <= b.lon_max
+        totals[c.airport_iata] = totals.get(c.airport_iata, 0) + c.positions
+    assert totals == per_airport
+    assert max(sum(1 for c in clusters if c.airport_iata == a) for a in totals) <= 3
+
+
+def test_congestion_forecast_beats_persistence(spark):
+    root = f"{data_root()}/sf0.1"
+    rows = jobs.congestion_forecast(spark, root).collect()
+    assert rows and all(r.forecast_aircraft >= 0 for r in rows)
+    from tarmac.plans import positions as PO
+
+    hourly = {(r.airport_iata, r.hour_window): r.aircraft
+              for r in PO.hourly_aircraft(jobs.geofence_positions(spark, root)).collect()}
+    import datetime as dt
+
+    model_err = sum(abs(r.forecast_aircraft - r.actual_aircraft) for r in rows) / len(rows)
+    naive_err = sum(
+        abs(hourly.get((r.airport_iata, r.forecast_hour - dt.timedelta(hours=1)), 0) - r.actual_aircraft) for r in rows
+    ) / len(rows)
+    assert model_err <= naive_err
