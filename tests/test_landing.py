@@ -191,3 +191,18 @@ def test_payload_type_profile(spark, folder):
     want = [(f, k, n, tuple(sorted(t)), len(t - {"null"}) >= 2) for (f, k), (n, t) in seen.items()]
     got = spark_rows(jobs.payload_type_profile(spark, f"{data_root()}/{folder}"))
     assert_same_rows(got, want)
+
+
+def test_empty_batch_writes_no_data_file(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tarmac.sources import raw as RAW
+    from tarmac.sources import tables as T
+
+    empty = T.feed_payloads(spark, f"{data_root()}/sf0.001").filter(F.lit(False))
+    for feed in ("flights", "weather", "positions"):
+        RAW.land_payloads(empty, feed, str(tmp_path / "raw"))
+    files = [f for _, _, fs in os.walk(tmp_path) for f in fs if f.endswith(".parquet")]
+    assert files == []
