@@ -725,3 +725,9 @@ def compact_position_partitions(spark: SparkSession, raw_positions_folder: str,
 def mart_airport_delays_asof(spark: SparkSession, root: str) -> DataFrame:
     """Delay statistics per airport, day and the weather reported before arrival, each flight once."""
     return M.mart_airport_delays_asof(_asof_model_rows(spark, root))
+
+
+def delay_propagation(spark: SparkSession, root: str) -> DataFrame:
+    """Inbound arrival delay against the next departure delay for consecutive flights of one tracked aircraft."""
+    flights = stage_flights(spark, root)
+    return FL.delay_propagation(flights, FL.match_tracks_to_flights(flights, stage_positions(spark, root)))

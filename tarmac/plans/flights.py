@@ -397,3 +397,46 @@ def flight_link_components(flights: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("component.dep").alias("component_dep_utc"),
         "component_size",
     )
+
+
+def delay_propagation(flights: DataFrame, matches: DataFrame) -> DataFrame:
+    """Consecutive flights of one tracked aircraft, with the inbound delay and the next departure delay.
+
+    Flights are ordered per aircraft address by scheduled departure; the
+    previous flight comes from a day-bucketed window, so an address shared
+    by many aircraft does not land in one task.  ``turnaround_minutes`` is
+    the scheduled gap between the inbound arrival and the next departure.
+    """
+    legs = matches.select("icao24", "flight_iata", "dep_scheduled_utc").filter(
+        F.col("dep_scheduled_utc").isNotNull()
+    ).distinct()
+    info = flights.select(
+        F.col("flight_iata").alias("_f"),
+        F.col("dep_scheduled_utc").alias("_d"),
+        "arr_scheduled_utc",
+        "arr_delay_minutes",
+        "dep_delay_minutes",
+    )
+    joined = legs.join(info, (legs.flight_iata == info._f) & (legs.dep_scheduled_utc == info._d), "inner").drop("_f", "_d")
+    per_slot = joined.groupBy("icao24", "dep_scheduled_utc").agg(
+        F.min("flight_iata").alias("flight_iata"),
+        F.min("arr_scheduled_utc").alias("arr_scheduled_utc"),
+        F.max("arr_delay_minutes").alias("arr_delay_minutes"),
+        F.max("dep_delay_minutes").alias("dep_delay_minutes"),
+    )
+    p = with_previous(
+        per_slot, ["icao24"], "dep_scheduled_utc", ["flight_iata", "arr_scheduled_utc", "arr_delay_minutes"], DAY,
+        name="_in",
+    )
+    return p.filter(F.col("_in").isNotNull()).select(
+        "icao24",
+        F.col("_in")["flight_iata"].alias("inbound_flight_iata"),
+        F.col("_in")["dep_scheduled_utc"].alias("inbound_dep_utc"),
+        F.col("_in")["arr_delay_minutes"].alias("inbound_arr_delay_minutes"),
+        "flight_iata",
+        "dep_scheduled_utc",
+        "dep_delay_minutes",
+        ((epoch_seconds("dep_scheduled_utc") - epoch_seconds(F.col("_in")["arr_scheduled_utc"])) / F.lit(60.0)).alias(
+            "turnaround_minutes"
+        ),
+    )
