@@ -143,3 +143,29 @@ def test_pair_reports_equal_reports_over_pair_marts(spark, name):
         M.flights_with_weather(flights, weather)
     )
     assert_same_rows(spark_rows(getattr(PR, name)(flights, weather)), spark_rows(getattr(R, name)(mart)))
+
+
+def test_delay_propagation_on_built_rotation(spark):
+    from tarmac.plans import flights as FL
+
+    # Made-up rotation for the test: aircraft a1 flies UA1 then UA2 then UA3; a2 flies only UA9.
+    flights = spark.createDataFrame(
+        [
+            ("UA1", dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 10), 25, 5),
+            ("UA2", dt.datetime(2024, 3, 1, 11), dt.datetime(2024, 3, 1, 13), 10, 20),
+            ("UA3", dt.datetime(2024, 3, 2, 1), dt.datetime(2024, 3, 2, 3), None, 0),
+            ("UA9", dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 1, 11), 3, 1),
+        ],
+        "flight_iata string, dep_scheduled_utc timestamp_ntz, arr_scheduled_utc timestamp_ntz, "
+        "arr_delay_minutes int, dep_delay_minutes int",
+    )
+    matches = spark.createDataFrame(
+        [("UA1", dt.datetime(2024, 3, 1, 8), "a1"), ("UA2", dt.datetime(2024, 3, 1, 11), "a1"),
+         ("UA3", dt.datetime(2024, 3, 2, 1), "a1"), ("UA9", dt.datetime(2024, 3, 1, 9), "a2")],
+        "flight_iata string, dep_scheduled_utc timestamp_ntz, icao24 string",
+    )
+    got = sorted(
+        (r.inbound_flight_iata, r.flight_iata, r.inbound_arr_delay_minutes, r.dep_delay_minutes, r.turnaround_minutes)
+        for r in FL.delay_propagation(flights, matches).collect()
+    )
+    assert got == [("UA1", "UA2", 25, 20, 60.0), ("UA2", "UA3", 10, 0, 720.0)]
