@@ -41,6 +41,7 @@ def skew_safe_join(
     salts: int = DEFAULT_SALTS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     null_safe: bool = False,
+    small_fits: bool | None = None,
 ) -> DataFrame:
     """Equi-join ``large`` to ``small`` (``how`` is ``inner`` or ``left``), robust to hot keys.
 
@@ -48,11 +49,15 @@ def skew_safe_join(
     under the broadcast bound it is broadcast; otherwise each ``large`` row
     gets a salt from a hash of ``salt_from`` columns and ``small`` is
     replicated once per salt, so one hot key becomes ``salts`` tasks.
+    ``small_fits`` passes a bound the caller has already proven (for example
+    ``small`` aggregates a table already counted under the bound); without
+    it ``small`` is counted.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
     eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
-    if fits_broadcast(small, max_broadcast_rows):
+    fits = small_fits if small_fits is not None else fits_broadcast(small, max_broadcast_rows)
+    if fits:
         small_b = F.broadcast(small)
         cond = None
         for lcol, rcol in on:
@@ -69,7 +74,11 @@ def skew_safe_join(
 
 
 def attach_group_counts(
-    df: DataFrame, keys: Sequence[str], name: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    counts_fit: bool | None = None,
 ) -> DataFrame:
     """Put the size of each row's ``keys`` group (NULL a group value) on the row.
 
@@ -86,5 +95,6 @@ def attach_group_counts(
         how="left",
         max_broadcast_rows=max_broadcast_rows,
         null_safe=True,
+        small_fits=counts_fit,
     )
     return joined.drop(*[f"_k_{k}" for k in keys])

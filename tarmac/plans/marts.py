@@ -26,7 +26,7 @@ from tarmac.functions import (
     truncate_hour,
 )
 from tarmac.operators.geofence import AIRPORT_BOXES, airport_name, geofence
-from tarmac.operators.joins import attach_group_counts, skew_safe_join
+from tarmac.operators.joins import attach_group_counts, fits_broadcast, skew_safe_join
 
 _WEATHER_PAIR_COLUMNS = (
     ("obs_timestamp", "arr_weather_obs_time"),
@@ -111,7 +111,8 @@ def mart_weather_impact(flights: DataFrame, weather: DataFrame) -> DataFrame:
     map-side-combined counts, so no window has to hold a whole category.
     """
     w = _station_weather(weather).filter(F.col("arr_flight_category").isNotNull())
-    w = attach_group_counts(w, ["_wx_airport", "arr_flight_category"], "_reports")
+    w_fits = fits_broadcast(w)
+    w = attach_group_counts(w, ["_wx_airport", "arr_flight_category"], "_reports", counts_fit=w_fits)
     f = flights.select("arr_iata", "flight_date", "arr_delay_minutes", "flight_status", "flight_iata", "arr_scheduled", "fetched_at")
     f = attach_group_counts(f.filter(F.col("arr_iata").isNotNull()), ["arr_iata"], "_flights")
     pairs = skew_safe_join(
@@ -120,6 +121,7 @@ def mart_weather_impact(flights: DataFrame, weather: DataFrame) -> DataFrame:
         [("arr_iata", "_wx_airport")],
         how="inner",
         salt_from=["flight_iata", "arr_scheduled", "fetched_at"],
+        small_fits=w_fits,
     )
     return pairs.select(
         F.col("arr_iata").alias("airport_iata"),
