@@ -51,6 +51,17 @@ _FLIGHT_PAIR_COLUMNS = (
 )
 
 
+def spread_for_fan_out(flights: DataFrame) -> DataFrame:
+    """Spread staged flights over the session's shuffle partitions before a join that multiplies them.
+
+    Adaptive execution sizes partitions by their input bytes; a partition of
+    few flights may emit many pairs, so the flight side is repartitioned
+    explicitly (which adaptive execution keeps) to the configured parallelism.
+    """
+    n = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return flights.repartition(n, "flight_iata", "arr_scheduled")
+
+
 def _station_weather(weather: DataFrame) -> DataFrame:
     """Staged weather keyed by the airport code its station serves."""
     return weather.select(
@@ -66,7 +77,7 @@ def flights_with_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     arrival airport is a low-cardinality key, so the join broadcasts the
     weather side when it is small and salts the flight side otherwise.
     """
-    f = flights.select(*_FLIGHT_PAIR_COLUMNS)
+    f = spread_for_fan_out(flights.select(*_FLIGHT_PAIR_COLUMNS))
     w = _station_weather(weather)
     joined = skew_safe_join(
         f,
@@ -114,7 +125,7 @@ def mart_weather_impact(flights: DataFrame, weather: DataFrame) -> DataFrame:
     w_fits = fits_broadcast(w)
     w = attach_group_counts(w, ["_wx_airport", "arr_flight_category"], "_reports", counts_fit=w_fits)
     f = flights.select("arr_iata", "flight_date", "arr_delay_minutes", "flight_status", "flight_iata", "arr_scheduled", "fetched_at")
-    f = attach_group_counts(f.filter(F.col("arr_iata").isNotNull()), ["arr_iata"], "_flights")
+    f = spread_for_fan_out(attach_group_counts(f.filter(F.col("arr_iata").isNotNull()), ["arr_iata"], "_flights"))
     pairs = skew_safe_join(
         f,
         w,
