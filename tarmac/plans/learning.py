@@ -86,10 +86,12 @@ def delay_risk_model(asof_flights: DataFrame, model_path: str, test_days: int =
     test = rows.filter(~(F.col("flight_date") < F.lit(cutoff)))
     model = delay_pipeline().fit(train)
     model.write().overwrite().save(model_path)
-    scored = model.transform(test)
-    return scored.select(
+    scored = model.transform(test).select(
         "flight_iata", "dep_scheduled_utc", "label", vector_to_array("probability")[1].alias("probability")
     )
+    scored.write.mode("overwrite").parquet(f"{model_path}_scores")
+    rows.unpersist()
+    return test.sparkSession.read.parquet(f"{model_path}_scores")
 
 
 # ---------------------------------------------------------------- congestion forecast
@@ -201,9 +203,12 @@ def holding_hotspot_clusters(candidates: DataFrame, k: int = 3, airports=MONITOR
             F.avg("longitude").alias("center_longitude"),
         )
         results = summary if results is None else results.unionByName(summary)
+    schema = "airport_iata string, cluster int, positions bigint, aircraft bigint, center_latitude double, center_longitude double"
     if results is None:
-        return candidates.sparkSession.createDataFrame(
-            [], "airport_iata string, cluster int, positions bigint, aircraft bigint, center_latitude double, center_longitude double"
-        )
-    return results.withColumn("cluster", F.col("cluster").cast("int"))
+        pts.unpersist()
+        return candidates.sparkSession.createDataFrame([], schema)
+    # At most k rows per monitored airport: small enough to hold while the cached points are released.
+    summary = results.withColumn("cluster", F.col("cluster").cast("int")).collect()
+    pts.unpersist()
+    return candidates.sparkSession.createDataFrame(summary, schema)
 
