@@ -1,8 +1,8 @@
 """Point-in-box matching of aircraft positions against airport areas.
 
 The boxes are a short, fixed parameter list, so matching is a projection,
-not a join: each row gets the array of boxes containing it and is exploded
-once per box.  Every step is a codegen'd expression in the scan's stage; no
+not a join: each row gets one slot per box (the code, or NULL outside it),
+is exploded and keeps the non-NULL slots.  Every step is a codegen'd expression in the scan's stage; no
 shuffle, no nested-loop join.  A point in two overlapping boxes (EWR and
 JFK) yields two rows.
 """
@@ -65,8 +65,12 @@ def geofence(
 ) -> DataFrame:
     """Pair each row with every box containing it as column ``airport_iata``; rows in no box drop out."""
     la, lo = F.col(lat), F.col(lon)
-    hits = F.array_compact(F.array(*[F.when(inside(b, la, lo), F.lit(b.airport_iata)) for b in boxes]))
-    out = df.filter(la.isNotNull() & lo.isNotNull()).withColumn("airport_iata", F.explode(hits))
+    hits = F.array(*[F.when(inside(b, la, lo), F.lit(b.airport_iata)) for b in boxes])
+    out = (
+        df.filter(la.isNotNull() & lo.isNotNull())
+        .withColumn("airport_iata", F.explode(hits))
+        .filter(F.col("airport_iata").isNotNull())
+    )
     if with_name:
         out = out.withColumn("airport_name", airport_name("airport_iata", boxes))
     return out
