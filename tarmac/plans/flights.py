@@ -94,7 +94,8 @@ def quarantine_reasons(raw_flights: DataFrame) -> DataFrame:
         "negative_duration": F.coalesce(F.col("duration") < 0, F.lit(False)),
         "no_status": F.col("status").isNull(),
     }
-    reasons = F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])))
+    slots = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()])
+    reasons = F.array_sort(F.array_except(slots, F.array(F.lit(None).cast("string"))))
     return raw_flights.withColumn("reasons", reasons)
 
 
