@@ -35,15 +35,16 @@ BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 KEPT_BITS = 4
 # Deviations by which an estimate may fall short of the threshold and still be confirmed on the full sets.
-SLACK = 5.0
+SLACK = 4.0
 # Members up to which a band's remaining pairs are joined; larger bands are compared in blocks of BLOCK members.
 SMALL_BAND, BLOCK = 32, 2000
 
 
 # Together these tell rows apart by id and text; unlike the id itself they are never null.
 ROW_KEY = ["text_key", "row_key"]
-# A further round of pivots is worth its joins if the last one linked this share of the sets.
-LEAST_PROGRESS = 0.01
+# So many open pairs per distinct set are compared at once; more are first reduced by further pivots,
+# as long as each round leaves at most this share of them.
+PAIRS_PER_SET, LEAST_PROGRESS = 500, 0.9
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
@@ -169,12 +170,13 @@ def _compare_blocks(least: float):
         chance = 2.0**-KEPT_BITS
         most_differing = MINIMA * (1 - least * (1 - chance) - chance)
         found = []
-        for node, component, sign in zip(first["node"], first["component"], first["signature"]):
+        for component, sign in zip(first["component"], first["signature"]):
             own = np.asarray(sign).view(np.uint64).reshape(KEPT_BITS, -1)
             differing = np.bitwise_count(np.bitwise_or.reduce(signs ^ own, axis=1)).sum(axis=1)
             other = components > component if within else components != component
-            found.append(pd.DataFrame({"a": node, "b": nodes[other & (differing <= most_differing)]}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            found.append(nodes[other & (differing <= most_differing)])
+        own = np.repeat(first["node"].to_numpy(), [len(x) for x in found])
+        return pd.DataFrame({"a": own, "b": np.concatenate([*found, nodes[:0]])})
 
     return run
 
@@ -192,7 +194,7 @@ class _Links:
             .select("node", "doc", "r.*"),
             "nodes",
         )
-        self.edges: DataFrame | None = None
+        self.found: list[DataFrame] = []
         self.labels = self.nodes.select("node", F.col("node").alias("component"))
 
     def members(self) -> DataFrame:
@@ -222,20 +224,31 @@ class _Links:
         )
         return both.mapInArrow(_confirm(self.size, self.similarity), "a long, b long")
 
-    def add(self, pairs: DataFrame, name: str) -> int:
-        """Confirm ``pairs``, connect what they link, and return their number."""
-        found = self.scratch.store(self.confirmed(pairs), name)
-        n = found.count()
-        if n:
-            self.edges = found if self.edges is None else self.edges.unionByName(found)
-            joined = connected_components(self.edges)
-            self.labels = self.scratch.store(
-                self.nodes.select("node")
-                .join(joined.withColumnRenamed("component", "c"), "node", "left")
-                .select("node", F.coalesce("c", "node").alias("component")),
-                f"labels_{name}",
-            )
-        return n
+    def add(self, pairs: DataFrame, name: str) -> None:
+        """Confirm ``pairs`` and keep those that are links."""
+        self.found.append(self.scratch.store(self.confirmed(pairs), name))
+
+    def relabel(self, name: str) -> None:
+        """Give every set the smallest label among its own and those of the pivots it was just linked to.
+
+        Sets with equal labels are connected, which is enough to leave their
+        pairs out; ``components`` merges labels that are connected as well.
+        """
+        labels = self.labels
+        linked = self.found[-1].join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("c"))
+        joined = labels.join(linked.withColumnRenamed("a", "node"), "node", "left")
+        self.labels = self.scratch.store(joined.select("node", F.least("component", "c").alias("component")), name)
+
+    def components(self) -> DataFrame:
+        """``node`` and ``component`` for all sets, from all links found."""
+        if not self.found:
+            return self.labels
+        links = reduce(DataFrame.unionByName, self.found)
+        for side in ("a", "b"):
+            links = links.join(self.labels.select(F.col("node").alias(side), F.col("component").alias(f"{side}_c")), side)
+        merged = connected_components(links.select(F.col("a_c").alias("a"), F.col("b_c").alias("b")))
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        return self.labels.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
     def remaining(self, members: DataFrame) -> DataFrame:
         """All pairs of ``members`` of one band in different components; of large bands, those with a likely link."""
@@ -258,23 +271,28 @@ class _Links:
         return joined.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).unionByName(compared)
 
     def find(self) -> DataFrame:
-        """``node`` and ``component`` for all sets."""
-        total = self.nodes.count()
-        turn, linked = 0, total
+        """Look for links until none can be missing, and return ``components``."""
+        comparable = PAIRS_PER_SET * self.nodes.count()
+        turn = 0
         while True:
             members = self.scratch.store(self.members(), f"members_{turn}")
-            if members.isEmpty():
-                return self.labels
-            if linked < LEAST_PROGRESS * total:
+            # Pairs of a band in different components: all its pairs less those within a component.
+            parts = members.groupBy("band", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+            pairs = (F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2
+            left = parts.groupBy("band").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
+            if not left:
+                return self.components()
+            if turn and (left <= comparable or left > LEAST_PROGRESS * before):
                 self.add(self.remaining(members), "remaining")
-                return self.labels
-            # At first one pivot for all bands of a group keeps the pairs few; later each band takes its own.
-            order = F.xxhash64("node", F.lit(turn), *(["band"] if turn else []))
+                return self.components()
+            # The order is the same in all bands, so that most of a document's bands name the same few pivots.
+            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
             pivots = members.groupBy("band").agg(F.min(F.struct(order.alias("o"), "node", "component")).alias("p"))
-            pairs = members.join(pivots, "band").filter("component <> p.component")
-            linked = self.add(pairs.select(F.col("node").alias("a"), F.col("p.node").alias("b")), f"round_{turn}")
+            open_pairs = members.join(pivots, "band").filter("component <> p.component")
+            self.add(open_pairs.select(F.col("node").alias("a"), F.col("p.node").alias("b")), f"round_{turn}")
+            self.relabel(f"labels_{turn}")
             self.scratch.drop(f"members_{turn}")
-            turn += 1
+            turn, before = turn + 1, left
 
 
 def near_duplicates(
