@@ -131,7 +131,10 @@ def _fit(parts: list[np.ndarray], slopes, steps: int, rate: float = 0.05) -> Non
 
 def train_line_model(texts: list[bytes], labels: list[int], steps: int = 120) -> LineModel:
     """Fit the field and the document score on texts labelled 1 (good) or 0."""
-    features, size, firsts = LineReader().read(texts)
+    reader = LineReader()
+    parts = [reader.read(texts[begin:end]) for begin, end in blocks(texts)] or [reader.read([])]
+    features, size = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    firsts = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(part[2]) for part in parts]))))
     answers = np.array(labels, float)
     model = LineModel(np.zeros(features.shape[1]))
     has_lines = np.diff(firsts) > 0

@@ -12,5 +12,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
-    """At most ``size`` rows, always the same ones: those with the smallest hashes of the ``identity`` columns."""
-    return rows.orderBy(F.xxhash64(*identity, F.lit(7)), *identity).limit(size)
+    """At most ``size`` rows, always the same ones: those with the smallest hashes of the ``identity`` columns.
+
+    A first filter by hash leaves little more than ``size`` rows of a large
+    table, so that no partition has to offer ``size`` rows of its own.
+    """
+    draw = F.xxhash64(*identity, F.lit(7))
+    total = rows.count()
+    if total > 2 * size:
+        rows = rows.filter(draw / F.lit(2.0**64) + 0.5 < 1.3 * size / total)
+    return rows.orderBy(draw, *identity).limit(size)
