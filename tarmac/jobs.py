@@ -9,6 +9,7 @@ session's shared checkpoint directory.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from tarmac.plans import refresh as RF
 from tarmac.plans import reports as R
 from tarmac.plans import staging as S
 from tarmac.plans import weather as W
-from tarmac.session import checkpoint_root, pin_utc, work_dir
+from tarmac.session import accept_repeated_keys, checkpoint_root, pin_utc, work_dir
 from tarmac.schemas import PAYLOADS as P_SCHEMA
 from tarmac.sources import payloads as P
 from tarmac.sources import raw as RAW
@@ -117,10 +118,9 @@ def mart_weather_impact(spark: SparkSession, root: str, out: str | None = None)
 def mart_airport_congestion(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the congestion mart, stored partitioned by its hidden write date."""
     folder = _out(spark, out, "marts") + "/mart_airport_congestion"
-    sinks.write_mart(
-        build_mart_airport_congestion(spark, root), folder, M.congestion_order(), partition_by=["ingestion_date"]
-    )
-    return sinks.read_folder(spark, folder).select(*M.CONGESTION_COLUMNS)
+    mart = build_mart_airport_congestion(spark, root)
+    sinks.write_mart(mart, folder, M.congestion_order(), partition_by=["ingestion_date"])
+    return RAW.read_or_empty(spark, folder, mart.schema).select(*M.CONGESTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -439,10 +439,11 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def _land(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFrame:
     pin_utc(spark)
+    accept_repeated_keys(spark)
     base = _out(spark, out, f"land_{feed}")
     payloads = T.feed_payloads(spark, root)
     counts = RAW.land_payloads(payloads, feed, f"{base}/raw")
-    counts.write.mode("overwrite").parquet(f"{base}/rejected_counts")
+    counts.write.mode("overwrite").parquet(f"{base}/rejected_counts/{feed}")
     schema = P.DECODERS[feed](payloads.limit(0)).schema
     return RAW.read_or_empty(spark, RAW.feed_folder(f"{base}/raw", feed), schema).select(*schema.names)
 
@@ -464,18 +465,21 @@ def land_position_states(spark: SparkSession, root: str, out: str | None = None)
 
 def payload_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bodies that land no rows, with the reason; the bodies are copied to a quarantine folder."""
+    accept_repeated_keys(spark)
     base = _out(spark, out, "payload_rejects")
-    RAW.write_rejects(T.feed_payloads(spark, root), f"{base}/quarantine")
-    return sinks.read_folder(spark, f"{base}/quarantine").select("payload_id", "feed", "fetched_at", "http_status", "reason")
+    rejects = RAW.write_rejects(T.feed_payloads(spark, root), f"{base}/quarantine/run={uuid.uuid4().hex}")
+    return rejects.select("payload_id", "feed", "fetched_at", "http_status", "reason")
 
 
 def payload_type_profile(spark: SparkSession, root: str) -> DataFrame:
     """JSON value types seen per feed and record field, flagging fields whose type varies."""
+    accept_repeated_keys(spark)
     return P.payload_type_profile(T.feed_payloads(spark, root))
 
 
 def _stream_land(spark: SparkSession, root: str, feed: str, out: str | None, processing_time: str | None) -> DataFrame:
     pin_utc(spark)
+    accept_repeated_keys(spark)
     base = _out(spark, out, f"stream_land_{feed}")
     query = ST.stream_land(
         spark,
@@ -581,14 +585,16 @@ def incremental_congestion_refresh(
     for group in reversed([dates[i::batches] for i in range(batches)]):
         if group:
             refresh_congestion_dates(spark, raw, group, folder)
-    return sinks.read_folder(spark, folder).select(*M.CONGESTION_COLUMNS)
+    schema = M.mart_airport_congestion(S.stage_positions(raw)).schema
+    return RAW.read_or_empty(spark, folder, schema).select(*M.CONGESTION_COLUMNS)
 
 
 def refresh_congestion_dates(spark: SparkSession, raw_positions: DataFrame, dates: list, folder: str) -> None:
     """Recompute the congestion mart rows of the given write dates and replace just those partitions."""
     fresh = M.mart_airport_congestion(S.stage_positions(raw_positions.filter(F.col("date").isin(dates))))
     (
-        fresh.orderBy(*M.congestion_order())
+        fresh.repartition("ingestion_date")
+        .sortWithinPartitions("ingestion_date", *M.congestion_order())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingestion_date")

@@ -74,6 +74,8 @@ def delay_pipeline() -> Pipeline:
 def delay_risk_model(asof_flights: DataFrame, model_path: str, test_days: int = TEST_DAYS) -> DataFrame:
     """Train on flights before the cut-off (greatest flight date minus ``test_days``), score the rest.
 
+    Flights without a date are scored, not trained on.
+
     The fitted pipeline is saved to ``model_path``.  Returns one row per test
     flight with its label and predicted probability of a late arrival.
     """
@@ -83,7 +85,7 @@ def delay_risk_model(asof_flights: DataFrame, model_path: str, test_days: int =
         return rows.select("flight_iata", "dep_scheduled_utc", "label", F.lit(None).cast("double").alias("probability"))
     cutoff = last - timedelta(days=test_days)
     train = rows.filter(F.col("flight_date") < F.lit(cutoff))
-    test = rows.filter(~(F.col("flight_date") < F.lit(cutoff)))
+    test = rows.filter(F.coalesce(F.col("flight_date") >= F.lit(cutoff), F.lit(True)))
     model = delay_pipeline().fit(train)
     model.write().overwrite().save(model_path)
     scored = model.transform(test).select(
@@ -115,7 +117,8 @@ def congestion_forecast(hourly: DataFrame, observations: DataFrame, test_days: i
     Features per hour H: counts at H, H-1, H-2 and H-23 (same hour a day
     before the target), the hour of day of H+1, and the severity rank of the
     latest report in the three hours before H.  A linear regression is fitted
-    on hours before the cut-off and scores every hour after it.
+    on hours before the cut-off and scores every hour after it, up to the hour
+    that follows the last observed one, whose ``actual_aircraft`` is null.
     """
     series = hourly_series(hourly.filter(F.col("airport_iata").isin(list(MONITORED_AIRPORTS))))
     w = Window.partitionBy("airport_iata").orderBy("hour_window")
@@ -141,7 +144,7 @@ def congestion_forecast(hourly: DataFrame, observations: DataFrame, test_days: i
         right_columns=["flight_category"],
         lookback_seconds=3 * HOUR,
     )
-    rows = with_wx.filter(F.col("target").isNotNull()).select(
+    rows = with_wx.select(
         "airport_iata",
         (F.col("hour_window") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
         "now",
@@ -163,7 +166,9 @@ def congestion_forecast(hourly: DataFrame, observations: DataFrame, test_days: i
         inputCols=["now", "lag1", "lag2", "lag23", "hour_sin", "hour_cos", "wx_rank", "_ap_oh"], outputCol="features"
     )
     lr = LinearRegression(featuresCol="features", labelCol="actual_aircraft", regParam=0.01)
-    model = Pipeline(stages=[idx, oh, va, lr]).fit(rows.filter(F.col("forecast_hour") < F.lit(cutoff)))
+    model = Pipeline(stages=[idx, oh, va, lr]).fit(
+        rows.filter((F.col("forecast_hour") < F.lit(cutoff)) & F.col("actual_aircraft").isNotNull())
+    )
     scored = model.transform(rows.filter(~(F.col("forecast_hour") < F.lit(cutoff))))
     return scored.select(
         "airport_iata",

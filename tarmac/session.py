@@ -21,6 +21,11 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a key (the last value counts) instead of taking them for malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 

@@ -34,7 +34,7 @@ def land_payloads(payloads: DataFrame, feed: str, raw_root: str) -> DataFrame:
     Returns the per-reason counts of bodies that yielded no rows, so failed
     polls are reported instead of passing silently.
     """
-    rows = DECODERS[feed](payloads)
+    rows = DECODERS[feed](payloads, complete=True)
     rows.write.mode("append").partitionBy("date").parquet(feed_folder(raw_root, feed))
     return rejects_by_reason(payloads, feed)
 
@@ -46,11 +46,10 @@ def rejects_by_reason(payloads: DataFrame, feed: str) -> DataFrame:
 
 
 def write_rejects(payloads: DataFrame, quarantine: str) -> DataFrame:
-    """Copy rejected bodies, with their reason, to a quarantine folder partitioned by feed."""
-    rejects = payload_rejects(payloads)
-    bodies = payloads.select("payload_id", "body")
-    rejects.join(bodies, "payload_id").write.mode("append").partitionBy("feed").parquet(quarantine)
-    return rejects
+    """Copy rejected bodies, with their reason, to a new folder partitioned by feed, and return them."""
+    rejects = payload_rejects(payloads, with_body=True)
+    rejects.write.partitionBy("feed").parquet(quarantine)
+    return read_or_empty(payloads.sparkSession, quarantine, rejects.schema)
 
 
 # ---------------------------------------------------------------- compaction
