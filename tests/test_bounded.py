@@ -129,6 +129,12 @@ def test_congestion_forecast_beats_persistence(spark):
               for r in PO.hourly_aircraft(jobs.geofence_positions(spark, root)).collect()}
     import datetime as dt
 
+    # One hour per airport has no count yet: the one after its last observed hour.
+    coming = {r.airport_iata: r.forecast_hour for r in rows if r.actual_aircraft is None}
+    rows = [r for r in rows if r.actual_aircraft is not None]
+    last = {a: max(h for b, h in hourly if b == a and h is not None) for a in coming}
+    assert set(coming) == {r.airport_iata for r in rows}
+    assert coming == {a: h + dt.timedelta(hours=1) for a, h in last.items()}
     model_err = sum(abs(r.forecast_aircraft - r.actual_aircraft) for r in rows) / len(rows)
     naive_err = sum(
         abs(hourly.get((r.airport_iata, r.forecast_hour - dt.timedelta(hours=1)), 0) - r.actual_aircraft) for r in rows
