@@ -308,8 +308,9 @@ def near_duplicates(
     A text with fewer words than a shingle is one shingle; without words, or
     null, it has none and links with nothing.  Repeated rows are all returned.
     A row without ``doc_id`` takes part, and its component is null if nothing
-    else is in it.  A pair at the threshold itself shares no band with a
-    probability of 5 in a million; 64-bit hashes stand for shingles.
+    else is in it.  A pair exactly at the threshold is missed with a probability of
+    about 4 in 100,000: it may share no band, or look too dissimilar by its
+    signatures.  64-bit hashes stand for shingles.
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
     keyed = _with_row_key(docs.select("doc_id", "text"))

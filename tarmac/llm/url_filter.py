@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.sampling import bounded_sample
+from tarmac.session import checkpoint_root
 
 ALLOW, BLOCK = "allow", "block"
 FEATURES = ("length", "host_length", "host_labels", "depth", "digits", "entropy", "parameters", "hyphens", "secure", "suffix_blocked")
@@ -93,6 +94,7 @@ def train_url_model(labelled: DataFrame, size: int = TRAINING_URLS) -> UrlModel:
     from pyspark.ml.feature import VectorAssembler
 
     sample = bounded_sample(labelled.select("url", F.col("blocked").cast("double").alias("blocked")), size, "url")
+    checkpoint_root(labelled.sparkSession)
     sample = sample.repartition(1).checkpoint()
     share = sample.agg(F.avg("blocked")).first()[0]
     if share in (None, 0.0, 1.0):

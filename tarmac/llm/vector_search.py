@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.sampling import bounded_sample
+from tarmac.session import checkpoint_root
 
 LEAF, SHARD, QUERY_BLOCK, SAMPLE = 512, 16_384, 4_096, 1_024
 SCALE = 256
@@ -124,6 +125,7 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     no part, and vectors of different lengths are not compared.  Repeated rows
     are repeated candidates but one query.
     """
+    checkpoint_root(vectors.sparkSession)
     usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("v"), is_query.alias("q"))
     usable = usable.filter("v is not null and vec_id is not null").withColumn("dim", F.size("v")).checkpoint()
     counts = usable.agg(F.count(F.lit(1)), F.count_if("q")).first()
