@@ -35,7 +35,7 @@ BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 KEPT_BITS = 4
 # Deviations by which an estimate may fall short of the threshold and still be confirmed on the full sets.
-SLACK = 4.0
+SLACK = 5.0
 # Members up to which a band's remaining pairs are joined; larger bands are compared in blocks of BLOCK members.
 SMALL_BAND, BLOCK = 32, 2000
 
@@ -309,7 +309,7 @@ def near_duplicates(
     null, it has none and links with nothing.  Repeated rows are all returned.
     A row without ``doc_id`` takes part, and its component is null if nothing
     else is in it.  A pair exactly at the threshold is missed with a probability of
-    about 4 in 100,000: it may share no band, or look too dissimilar by its
+    about 6 in a million: it may share no band, or look too dissimilar by its
     signatures.  64-bit hashes stand for shingles.
     """
     scratch = Scratch(docs.sparkSession, "near_duplicates")
