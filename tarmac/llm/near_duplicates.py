@@ -10,9 +10,9 @@ Candidates of a band are never paired with each other outright.  Each band
 picks one member as pivot and compares the others with it, which is linear in
 the band's size and joins a large group of copies at once.  Pivots change from
 round to round, and members already connected are not compared again.  When
-pivots hardly connect anything more, all remaining pairs are compared, in
-blocks of packed signatures for large bands, so that no link between documents
-that share a band is lost.
+pivots hardly connect anything more, all remaining pairs are compared, those
+of large bands in blocks that carry signatures and full sets, so that no link
+between documents that share a band is lost.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ MINIMA = BANDS * BAND_ROWS
 KEPT_BITS = 4
 # Deviations by which an estimate may fall short of the threshold and still be confirmed on the full sets.
 SLACK = 5.0
-# Members up to which a band's remaining pairs are joined; larger bands are compared in blocks of BLOCK members.
-SMALL_BAND, BLOCK = 32, 2000
+# Members up to which a band's remaining pairs are joined; larger bands are compared in blocks of about BLOCK members,
+# fewer if these have more than BLOCK_SHINGLES shingles.
+SMALL_BAND, BLOCK, BLOCK_SHINGLES = 16, 1000, 2_000_000
 
 
 # Together these tell rows apart by id and text; unlike the id itself they are never null.
@@ -157,26 +158,61 @@ def _confirm(size: int, similarity: float):
     return run
 
 
-def _compare_blocks(least: float):
-    """Pandas function giving the likely pairs between two blocks of one band (or within one)."""
+def _as_sets(size: int):
+    """Arrow function from texts to their full shingle sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(lower=True)
+        for batch in batches:
+            texts = texts_of(batch["text"])
+            for begin, end in blocks(texts):
+                sets = [x.view(np.int64) for x in shingle_sets(hasher, texts[begin:end], size)]
+                column = pa.array(sets, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch["node"][begin:end], column], names=["node", "shingles"])
+
+    return run
+
+
+def _link_blocks(least: float, similarity: float):
+    """Pandas function linking the components that meet between two blocks of one band (or within one).
+
+    Signatures discard unlikely pairs and full sets decide on the rest.  Each
+    pair is compared in the first band it shares, and not at all once its sides
+    are connected, so there are fewer links than rows.
+    """
+    chance = 2.0**-KEPT_BITS
+    most_differing = MINIMA * (1 - least) * (1 - chance)
 
     def run(rows):
         import pandas as pd
 
-        first, second = (rows[rows["part"] == rows[side].iloc[0]] for side in ("i", "j"))
-        signs = np.stack(second["signature"].to_numpy()).view(np.uint64).reshape(len(second), KEPT_BITS, -1)
-        components, nodes = second["component"].to_numpy(), second["node"].to_numpy()
-        within = rows["i"].iloc[0] == rows["j"].iloc[0]
-        chance = 2.0**-KEPT_BITS
-        most_differing = MINIMA * (1 - least * (1 - chance) - chance)
+        nodes, part, i, j = (rows[c].to_numpy() for c in ("node", "part", "i", "j"))
+        labels = np.unique(rows["component"], return_inverse=True)[1]
+        signs = np.stack(rows["signature"].to_list()).view(np.uint64).reshape(len(rows), KEPT_BITS, -1)
+        bands, band = np.stack(rows["bands"].to_list()), rows["band"].iloc[0]
+        sizes = rows["shingles"].map(len).to_numpy()
+        values, numbers = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+        sets = np.split(numbers, np.cumsum(sizes)[:-1])
+        in_own = np.zeros(len(values), bool)
         found = []
-        for component, sign in zip(first["component"], first["signature"]):
-            own = np.asarray(sign).view(np.uint64).reshape(KEPT_BITS, -1)
-            differing = np.bitwise_count(np.bitwise_or.reduce(signs ^ own, axis=1)).sum(axis=1)
-            other = components > component if within else components != component
-            found.append(nodes[other & (differing <= most_differing)])
-        own = np.repeat(first["node"].to_numpy(), [len(x) for x in found])
-        return pd.DataFrame({"a": own, "b": np.concatenate([*found, nodes[:0]])})
+        for at in np.flatnonzero(part == i[0]):
+            other = np.flatnonzero((part == j[0]) & (labels != labels[at]))
+            if i[0] == j[0]:
+                other = other[other > at]
+            differing = np.bitwise_count(np.bitwise_or.reduce(signs[other] ^ signs[at], axis=1)).sum(axis=1)
+            other = other[differing <= most_differing]
+            other = other[bands[other, (bands[other] == bands[at]).argmax(axis=1)] == band]
+            if not len(other):
+                continue
+            in_own[sets[at]] = True
+            starts = np.cumsum(sizes[other]) - sizes[other]
+            shared = np.add.reduceat(in_own[np.concatenate([sets[o] for o in other])], starts, dtype=np.int64)
+            in_own[sets[at]] = False
+            linked = other[shared >= similarity * (sizes[other] + sizes[at] - shared) - 1e-9]
+            met, one_of_each = np.unique(labels[linked], return_index=True)
+            found += [(nodes[at], nodes[o]) for o in linked[one_of_each]]
+            labels[np.isin(labels, met)] = labels[at]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
     return run
 
@@ -190,7 +226,7 @@ class _Links:
         self.nodes = scratch.store(
             signed.filter("n_shingles > 0")
             .groupBy("node")
-            .agg(F.min(F.struct(*ROW_KEY, "signature", "bands")).alias("r"), F.min("doc_id").alias("doc"))
+            .agg(F.min(F.struct(*ROW_KEY, "n_shingles", "signature", "bands")).alias("r"), F.min("doc_id").alias("doc"))
             .select("node", "doc", "r.*"),
             "nodes",
         )
@@ -250,25 +286,41 @@ class _Links:
         merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         return self.labels.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
 
-    def remaining(self, members: DataFrame) -> DataFrame:
-        """All pairs of ``members`` of one band in different components; of large bands, those with a likely link."""
-        sized = members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("n")), "band")
+    def add_remaining(self, members: DataFrame) -> None:
+        """Compare all ``members`` of one band in different components, those of large bands in blocks."""
+        sizes = self.nodes.select("node", "n_shingles")
+        counts = members.join(sizes, "node").groupBy("band").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("n_shingles")
+        )
+        sized = members.join(counts, "band")
         small = sized.filter(F.col("n") <= SMALL_BAND)
         x, y = small.alias("x"), small.alias("y")
         joined = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component")))
-        parts = F.ceil(F.col("n") / BLOCK).cast("int")
-        blocks_of = (
-            sized.filter(F.col("n") > SMALL_BAND)
-            .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumns({"i": F.least("part", "with"), "j": F.greatest("part", "with")})
-            .join(self.nodes.select("node", "signature"), "node")
-            .select("band", "i", "j", "part", "node", "component", "signature")
+        self.add(joined.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), "small_bands")
+
+        parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("n_shingles") / BLOCK_SHINGLES)).cast("int")
+        large = sized.filter(F.col("n") > SMALL_BAND).withColumn("parts", parts).drop("n", "n_shingles")
+        texts = (
+            self.nodes.join(large, "node", "left_semi")
+            .select("node", *ROW_KEY)
+            .join(self.docs.select(*ROW_KEY, "text"), ROW_KEY)
+            .select("node", "text")
         )
-        compared = blocks_of.groupBy("band", "i", "j").applyInPandas(
-            _compare_blocks(_least_estimate(self.similarity)), "a long, b long"
+        shingles = texts.mapInArrow(_as_sets(self.size), "node long, shingles array<long>").dropDuplicates(["node"])
+        tasks = int(self.scratch.spark.conf.get("spark.sql.shuffle.partitions"))
+        compared = (
+            large.join(self.nodes.select("node", "signature", "bands"), "node")
+            .join(self.scratch.store(shingles, "sets"), "node")
+            .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"i": F.least("part", "with"), "j": F.greatest("part", "with")})
+            .select("band", "i", "j", "part", "node", "component", "signature", "bands", "shingles")
+            # Comparing costs far more than the size of the rows suggests, so adaptive execution must not merge these.
+            .repartition(tasks, "band", "i", "j")
+            .groupBy("band", "i", "j")
+            .applyInPandas(_link_blocks(_least_estimate(self.similarity), self.similarity), "a long, b long")
         )
-        return joined.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).unionByName(compared)
+        self.found.append(self.scratch.store(compared, "large_bands"))
 
     def find(self) -> DataFrame:
         """Look for links until none can be missing, and return ``components``."""
@@ -283,7 +335,7 @@ class _Links:
             if not left:
                 return self.components()
             if turn and (left <= comparable or left > LEAST_PROGRESS * before):
-                self.add(self.remaining(members), "remaining")
+                self.add_remaining(members)
                 return self.components()
             # The order is the same in all bands, so that most of a document's bands name the same few pivots.
             order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
