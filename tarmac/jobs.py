@@ -712,13 +712,13 @@ def backfill_weather_history(spark: SparkSession, raw_weather_folder: str, older
     """Insert older weather rows missing from the raw weather folder; returns the folder's rows after.
 
     A row is missing when no current row has its (icaoId, obsTime,
-    _fetched_at); of older rows sharing a triple one is inserted.  The
-    folder is read in the merged drifted layout and appended to, so a rerun
-    inserts nothing.
+    _fetched_at); of older rows sharing a triple one is inserted, with all
+    its columns.  The folder is appended to, so a rerun inserts nothing; the
+    result is in the merged drifted layout.
     """
-    current = W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))
+    current = spark.read.option("mergeSchema", "true").parquet(raw_weather_folder)
     checkpoint_root(spark)
-    missing = W.backfill_rows(current, W.align_weather(older)).checkpoint()
+    missing = W.backfill_rows(W.align_weather(current), W.in_stored_layout(older, current)).checkpoint()
     missing.write.mode("append").partitionBy("date").parquet(raw_weather_folder)
     return W.align_weather(spark.read.option("mergeSchema", "true").parquet(raw_weather_folder))
 

@@ -400,36 +400,44 @@ def flight_link_components(flights: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+# Sent by transponders without an address of their own, so it names no single aircraft.
+SHARED_ADDRESS = "000000"
+
+
 def delay_propagation(flights: DataFrame, matches: DataFrame) -> DataFrame:
     """Consecutive flights of one tracked aircraft, with the inbound delay and the next departure delay.
 
-    Flights are ordered per aircraft address by scheduled departure; the
-    previous flight comes from a day-bucketed window, so an address shared
-    by many aircraft does not land in one task.  ``turnaround_minutes`` is
-    the scheduled gap between the inbound arrival and the next departure.
+    Flights are ordered per aircraft address by scheduled departure.  A pair
+    counts if the second flight leaves, within a day of the scheduled inbound
+    arrival, from the airport where the first arrives.  The address that many
+    transponders share is left out.  ``turnaround_minutes`` is the scheduled
+    gap between the inbound arrival and the next departure.
     """
     legs = matches.select("icao24", "flight_iata", "dep_scheduled_utc").filter(
-        F.col("dep_scheduled_utc").isNotNull()
+        F.col("dep_scheduled_utc").isNotNull() & (F.col("icao24") != SHARED_ADDRESS)
     ).distinct()
     info = flights.select(
         F.col("flight_iata").alias("_f"),
         F.col("dep_scheduled_utc").alias("_d"),
+        "dep_iata",
+        "arr_iata",
         "arr_scheduled_utc",
         "arr_delay_minutes",
         "dep_delay_minutes",
     )
     joined = legs.join(info, (legs.flight_iata == info._f) & (legs.dep_scheduled_utc == info._d), "inner").drop("_f", "_d")
-    per_slot = joined.groupBy("icao24", "dep_scheduled_utc").agg(
-        F.min("flight_iata").alias("flight_iata"),
-        F.min("arr_scheduled_utc").alias("arr_scheduled_utc"),
-        F.max("arr_delay_minutes").alias("arr_delay_minutes"),
-        F.max("dep_delay_minutes").alias("dep_delay_minutes"),
-    )
+    carried = ["flight_iata", "dep_iata", "arr_iata", "arr_scheduled_utc", "arr_delay_minutes", "dep_delay_minutes"]
+    per_slot = joined.groupBy("icao24", "dep_scheduled_utc").agg(F.min(F.struct(*carried)).alias("_one"))
     p = with_previous(
-        per_slot, ["icao24"], "dep_scheduled_utc", ["flight_iata", "arr_scheduled_utc", "arr_delay_minutes"], DAY,
+        per_slot.select("icao24", "dep_scheduled_utc", "_one.*"),
+        ["icao24"],
+        "dep_scheduled_utc",
+        ["flight_iata", "arr_iata", "arr_scheduled_utc", "arr_delay_minutes"],
+        DAY,
         name="_in",
     )
-    return p.filter(F.col("_in").isNotNull()).select(
+    gap = epoch_seconds("dep_scheduled_utc") - epoch_seconds(F.col("_in")["arr_scheduled_utc"])
+    return p.filter((F.col("_in")["arr_iata"] == F.col("dep_iata")) & gap.between(0, DAY)).select(
         "icao24",
         F.col("_in")["flight_iata"].alias("inbound_flight_iata"),
         F.col("_in")["dep_scheduled_utc"].alias("inbound_dep_utc"),
@@ -437,7 +445,5 @@ def delay_propagation(flights: DataFrame, matches: DataFrame) -> DataFrame:
         "flight_iata",
         "dep_scheduled_utc",
         "dep_delay_minutes",
-        ((epoch_seconds("dep_scheduled_utc") - epoch_seconds(F.col("_in")["arr_scheduled_utc"])) / F.lit(60.0)).alias(
-            "turnaround_minutes"
-        ),
+        (gap / F.lit(60.0)).alias("turnaround_minutes"),
     )

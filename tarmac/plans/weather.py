@@ -71,12 +71,7 @@ def _decimal_text(col: F.Column) -> F.Column:
     return col.cast("double").cast("string")
 
 
-def align_weather(df: DataFrame) -> DataFrame:
-    """Cast one weather file group to the merged layout, by column name; absent columns become NULL.
-
-    Integral values kept as text print without a fraction; doubles print
-    with at least one fractional digit.
-    """
+def _aligned(df: DataFrame) -> list[F.Column]:
     types = dict(df.dtypes)
     cols = []
     for name, target in DRIFTED_WEATHER_COLUMNS:
@@ -88,7 +83,23 @@ def align_weather(df: DataFrame) -> DataFrame:
             cols.append(_decimal_text(src).alias(name))
         else:
             cols.append(src.cast(target).alias(name))
-    return df.select(*cols)
+    return cols
+
+
+def align_weather(df: DataFrame) -> DataFrame:
+    """Cast one weather file group to the merged layout, by column name; absent columns become NULL.
+
+    Integral values kept as text print without a fraction; doubles print
+    with at least one fractional digit.
+    """
+    return df.select(*_aligned(df))
+
+
+def in_stored_layout(older: DataFrame, stored: DataFrame) -> DataFrame:
+    """Older weather rows in the merged layout, followed by all their other columns in the types of ``stored``."""
+    merged = {name for name, _ in DRIFTED_WEATHER_COLUMNS}
+    types = dict(older.dtypes) | dict(stored.dtypes)
+    return older.select(*_aligned(older), *[F.col(c).cast(types[c]) for c in older.columns if c not in merged])
 
 
 def scan_drifted_weather(groups: list[DataFrame]) -> DataFrame:

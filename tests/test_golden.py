@@ -148,22 +148,24 @@ def test_pair_reports_equal_reports_over_pair_marts(spark, name):
 def test_delay_propagation_on_built_rotation(spark):
     from tarmac.plans import flights as FL
 
-    # Made-up rotation for the test: aircraft a1 flies UA1 then UA2 then UA3; a2 flies only UA9.
+    # Made-up rotations for the test: a1 flies UA1, UA2, UA3, then UA4 from elsewhere and UA5 days later;
+    # a2 flies only UA9; the shared address seems to fly UA1 and UA2 too.
+    day = lambda d, h: dt.datetime(2024, 3, d, h)
+    rows = [
+        ("UA1", "SFO", "LAX", day(1, 8), day(1, 10), 25, 5),
+        ("UA2", "LAX", "JFK", day(1, 11), day(1, 13), 10, 20),
+        ("UA3", "JFK", "ORD", day(2, 1), day(2, 3), None, 0),
+        ("UA4", "ATL", "DFW", day(2, 6), day(2, 8), 1, 2),
+        ("UA5", "DFW", "SFO", day(5, 6), day(5, 8), 1, 2),
+        ("UA9", "SFO", "LAX", day(1, 9), day(1, 11), 3, 1),
+    ]
     flights = spark.createDataFrame(
-        [
-            ("UA1", dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 10), 25, 5),
-            ("UA2", dt.datetime(2024, 3, 1, 11), dt.datetime(2024, 3, 1, 13), 10, 20),
-            ("UA3", dt.datetime(2024, 3, 2, 1), dt.datetime(2024, 3, 2, 3), None, 0),
-            ("UA9", dt.datetime(2024, 3, 1, 9), dt.datetime(2024, 3, 1, 11), 3, 1),
-        ],
-        "flight_iata string, dep_scheduled_utc timestamp_ntz, arr_scheduled_utc timestamp_ntz, "
-        "arr_delay_minutes int, dep_delay_minutes int",
-    )
-    matches = spark.createDataFrame(
-        [("UA1", dt.datetime(2024, 3, 1, 8), "a1"), ("UA2", dt.datetime(2024, 3, 1, 11), "a1"),
-         ("UA3", dt.datetime(2024, 3, 2, 1), "a1"), ("UA9", dt.datetime(2024, 3, 1, 9), "a2")],
-        "flight_iata string, dep_scheduled_utc timestamp_ntz, icao24 string",
+        rows,
+        "flight_iata string, dep_iata string, arr_iata string, dep_scheduled_utc timestamp_ntz, "
+        "arr_scheduled_utc timestamp_ntz, arr_delay_minutes int, dep_delay_minutes int",
     )
+    tracked = [(r[0], r[3], "a2" if r[0] == "UA9" else "a1") for r in rows] + [(r[0], r[3], "000000") for r in rows[:2]]
+    matches = spark.createDataFrame(tracked, "flight_iata string, dep_scheduled_utc timestamp_ntz, icao24 string")
     got = sorted(
         (r.inbound_flight_iata, r.flight_iata, r.inbound_arr_delay_minutes, r.dep_delay_minutes, r.turnaround_minutes)
         for r in FL.delay_propagation(flights, matches).collect()

@@ -104,6 +104,8 @@ def test_backfill_rerun_inserts_nothing(spark, tmp_path):
     second = jobs.backfill_weather_history(spark, folder, older).count()
     assert first == second
     assert first >= T.weather_reports(spark, root).count()
+    inserted = spark.read.option("mergeSchema", "true").parquet(folder).filter("metarType is not null")
+    assert inserted.filter("name is not null and altim is not null and reportTime is not null").count() > 0
 
 
 def test_compaction_keeps_rows(spark, tmp_path):
