@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import bpe, chat, jobs, language, line_quality, mixing, outliers, url_filter, vector_search
+from tarmac.llm import near_duplicates as near_duplicates_module
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tarmac.llm.passages import level_lengths, remove_repeated_passages
 from tests.conftest import data_root
@@ -81,7 +82,8 @@ def test_repeated_passages(docs, rows, first):
     assert all(WORD.findall(r.kept_text) == k[3].split() for r in layout for k in want if r.doc_id == k[0] is not None)
 
 
-def test_near_duplicates(docs, rows):
+def _near_duplicate_groups(rows):
+    """Rows of id, set size and component, the smallest id of each group and each row's group, by comparing all pairs."""
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for _, text, *_ in rows:
@@ -93,8 +95,16 @@ def test_near_duplicates(docs, rows):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     smallest = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
-    want = Counter((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
-    assert Counter(map(tuple, near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect())) == want
+    return Counter((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group)), smallest, group
+
+
+def _found_groups(docs):
+    return Counter(map(tuple, near_duplicates(docs).select("doc_id", "n_shingles", "component_id").collect()))
+
+
+def test_near_duplicates(docs, rows):
+    want, smallest, group = _near_duplicate_groups(rows)
+    assert _found_groups(docs) == want
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(
@@ -102,6 +112,24 @@ def test_near_duplicates(docs, rows):
     )
 
 
+def test_large_group_of_loose_copies(spark, monkeypatch):
+    """Copies of one text, many too far from each other to be linked, in bands that take several blocks."""
+    monkeypatch.setattr(near_duplicates_module, "SMALL_BAND", 4)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 15)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            words[at] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    want, smallest, _ = _near_duplicate_groups(rows)
+    assert 5 < len(smallest) < 115
+    assert _found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == want
+
+
+
 def test_quality_rule_counts(docs, rows):
     want = []
     for doc_id, text, *_ in rows:
