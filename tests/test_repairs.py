@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from tarmac import jobs
+from tarmac.operators.merge import merge_latest, touched_partitions
 from tarmac.plans import pair_reports, staging
 from tarmac.session import accept_repeated_keys
 from tarmac.sources import catalog, payloads, raw
@@ -68,3 +69,17 @@ def test_congestion_files_are_ordered(spark, sf01, tmp_path):
         if r.hour_window is not None:
             files.setdefault(r.file, []).append((r.hour_window, r.aircraft_count))
     assert files and all(rows == sorted(rows, reverse=True) for rows in files.values())
+
+
+def test_merge_reads_touched_partitions_only(spark, tmp_path):
+    table, columns = f"{tmp_path}/state", "k string, day string, v int"
+    merge = lambda rows: merge_latest(spark, table, spark.createDataFrame(rows, columns), ["k", "day"], ["v"], partition=F.col("day"))
+    merge([("a", "d1", 1), ("b", "d2", 1), ("c", None, 1), ("d", "", 1)])
+    untouched = set(spark.read.parquet(f"{table}/_bucket=d2").inputFiles())
+    merge([("a", "d1", 3), ("a", "d1", 2), ("e", "", 1)])
+    stored = spark.read.parquet(table)
+    assert sorted((r.k, r.v) for r in stored.collect()) == [("a", 3), ("b", 1), ("c", 1), ("d", 1), ("e", 1)]
+    assert untouched <= set(stored.inputFiles())
+    incoming = spark.createDataFrame([("a", "d1", 4, "d1")], columns + ", _bucket string")
+    plan = touched_partitions(stored, incoming)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
