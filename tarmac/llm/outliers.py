@@ -3,8 +3,9 @@
 A few statistics describe every text.  Fixed limits reject what is too short
 or repeats itself.  For the rest, each group of one language and source gets a
 minimum-covariance-determinant estimate of location and scatter: starting from
-medians, the three quarters of its documents that lie closest are used to
-estimate again, a few times over.  Documents whose Mahalanobis distance from
+medians, the half of its documents that lies closest is used to estimate
+again, a few times over, so that up to nearly half of a group may be junk of
+one kind.  Documents whose Mahalanobis distance from
 their group is extreme are rejected.  Everything is an aggregate or a column
 expression; groups are only ever combined map-side.
 """
@@ -25,7 +26,7 @@ REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Share of each group that its estimate rests on, and how often it is refined.
-CORE_SHARE, REFINEMENTS = 0.75, 3
+CORE_SHARE, REFINEMENTS = 0.5, 3
 # Smaller groups are judged together with the other small groups of their language.
 MIN_GROUP = 200
 # Deviations below these count as these, so that statistics that hardly vary do not reject slight changes.

@@ -155,6 +155,23 @@ def test_outliers_are_found(spark):
     assert sorted(r.doc_id for r in kept.filter("kept").collect()) == list(range(400))
 
 
+DOCUMENT = "doc_id long, text string, lang string, source string"
+
+
+def _prose(rng, words, mark=""):
+    return " ".join("".join(rng.choices("abcdefg", k=rng.randint(2, 8))) + mark for _ in range(words))
+
+
+@pytest.mark.parametrize("percent", [35, 40])
+def test_copies_of_one_junk_page_are_outliers(spark, percent):
+    """Made-up junk, the same page many times over, does not pass as the usual content of its source."""
+    rng = random.Random(6)
+    junk = _prose(rng, 100, "&&&")
+    rows = [(i, junk if i < 10 * percent else _prose(rng, rng.randint(50, 400)), "en", "a") for i in range(1000)]
+    kept = outliers.apply_quality_rules(spark.createDataFrame(rows, DOCUMENT)).filter("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(10 * percent, 1000))
+
+
 def test_mix_meets_targets(docs, rows):
     measured = mixing.measured(docs)
     found = mixing.mix_sources(measured, mixing.plan_mix(measured)).collect()
