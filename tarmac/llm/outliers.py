@@ -1,13 +1,16 @@
 """Quality rules: fixed limits, then robust multivariate outliers.
 
 A few statistics describe every text.  Fixed limits reject what is too short
-or repeats itself.  For the rest, each group of one language and source gets a
-minimum-covariance-determinant estimate of location and scatter: starting from
-medians, the half of its documents that lies closest is used to estimate
-again, a few times over, so that up to nearly half of a group may be junk of
-one kind.  Documents whose Mahalanobis distance from
-their group is extreme are rejected.  Everything is an aggregate or a column
-expression; groups are only ever combined map-side.
+or repeats itself.  The rest is compared with its group, the documents of the
+same language and source.  Every group has a location of its own.  Its scatter
+comes from a minimum-covariance-determinant estimate: starting from medians,
+the half of its documents that lies closest is used to estimate again, a few
+times over, so that up to nearly half of a group may be junk of one kind.
+Groups with too few documents for that take the scatter of their language,
+estimated in the same way from how all its documents differ from the medians
+of their groups.  Documents whose Mahalanobis distance from their group is
+extreme are rejected.  Everything is an aggregate or a column expression;
+groups are only ever combined map-side.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Share of each group that its estimate rests on, and how often it is refined.
 CORE_SHARE, REFINEMENTS = 0.5, 3
-# Smaller groups are judged together with the other small groups of their language.
-MIN_GROUP = 200
+# Smaller groups take the scatter of their language: half of them is under five documents for each statistic.
+MIN_GROUP = 40
 # Deviations below these count as these, so that statistics that hardly vary do not reject slight changes.
 LEAST_DEVIATION = {"x_length": 0.5, "x_word": 0.1, "x_symbols": 0.5, "x_lines": 0.5}
 # Median of the squared distance of normal data in four dimensions, and the squared distance that rejects.
@@ -94,7 +97,7 @@ def _transformed() -> dict[str, Column]:
 
 
 class _Groups:
-    """Estimates per group, refined step by step over a stored table of statistics."""
+    """Estimates per group, refined step by step over a stored table of differences from medians."""
 
     def __init__(self, rows: DataFrame, scratch: Scratch, names: list[str]):
         self.rows, self.scratch, self.names = rows, scratch, names
@@ -108,13 +111,10 @@ class _Groups:
         return skew_safe_join(self.rows, right, [("group", "_group")], "left", small_fits=self.small).drop("_group")
 
     def start(self) -> DataFrame:
-        """Medians, and deviations from them, as a first location and scatter."""
-        medians = self.scratch.store(
-            self.rows.groupBy("group").agg(*[F.percentile_approx(x, 0.5).alias(f"m_{x}") for x in self.names]), "medians"
-        )
-        spread = self.attach(medians).groupBy("group").agg(
-            *[F.first(f"m_{x}").alias(f"m_{x}") for x in self.names],
-            *[(1.4826 * F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5)).alias(f"s_{x}") for x in self.names],
+        """The medians, which are zero, and deviations from them as a first location and scatter."""
+        spread = self.rows.groupBy("group").agg(
+            *[F.lit(0.0).alias(f"m_{x}") for x in self.names],
+            *[(1.4826 * F.percentile_approx(F.abs(x), 0.5)).alias(f"s_{x}") for x in self.names],
         )
         covariances = {
             f"c_{x}_{y}": F.pow(f"s_{x}", F.lit(2)) if x == y else F.lit(0.0)
@@ -162,6 +162,11 @@ class _Groups:
         return self.scratch.store(self.factored(moments), name)
 
 
+def _median(x: str) -> Column:
+    """Halfway between the two middle values, so that neither of two documents is the usual one."""
+    return (F.percentile_approx(x, 0.5) - F.percentile_approx(-F.col(x), 0.5)) / 2
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """For every row of ``docs``: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
@@ -171,31 +176,45 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     ``MAX_DISTANCE`` from their language and source are not kept; the distance
     is scaled so that the group's median is that of normal data.
 
+    Each language and source is judged around its own location.  With fewer
+    than ``MIN_GROUP`` documents that pass the fixed limits, the location is
+    their medians, and only the scatter comes from the whole language.
+
     Null and empty texts have no words and fail.  Null languages and sources
     are groups like any other.  Repeated rows each count.
     """
-    scratch = Scratch(docs.sparkSession, "quality_rules")
+    scratch, names = Scratch(docs.sparkSession, "quality_rules"), list(LEAST_DEVIATION)
     counted = scratch.store(text_statistics(docs).withColumn("base_failed", _base_failed()), "statistics")
     judged = counted.filter(~F.col("base_failed")).withColumns(_transformed())
-    sizes = judged.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    named = sizes.select(
+    medians = judged.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[_median(x).alias(f"m_{x}") for x in names])
+    language = [F.isnull("lang"), F.col("lang")]
+    named = medians.select(
         F.col("lang").alias("_lang"),
         F.col("source").alias("_source"),
-        F.xxhash64("lang", F.when(F.col("n") >= MIN_GROUP, F.struct("source"))).alias("group"),
+        F.xxhash64(*language, F.isnull("source"), "source").alias("own"),
+        F.xxhash64(*language, F.lit("all sources")).alias("language"),
+        (F.col("n") < MIN_GROUP).alias("few"),
+        *[f"m_{x}" for x in names],
     )
     named = scratch.store(named, "groups")
+    small = fits_broadcast(named)
     on = [("lang", "_lang"), ("source", "_source")]
-    rows = skew_safe_join(counted.withColumns(_transformed()), named, on, "left", null_safe=True).drop("_lang", "_source")
+    rows = skew_safe_join(counted.withColumns(_transformed()), named, on, "left", null_safe=True, small_fits=small)
+    rows = rows.withColumns({x: F.col(x) - F.col(f"m_{x}") for x in names}).select(
+        *counted.columns, *names, "own", "language", "few", F.when(F.col("few"), F.col("language")).otherwise(F.col("own")).alias("group")
+    )
     rows = scratch.store(rows, "vectors")
-    groups = _Groups(rows.filter(~F.col("base_failed")), scratch, list(LEAST_DEVIATION))
+    used = F.explode(F.array_distinct(F.array("language", "group"))).alias("group")
+    groups = _Groups(rows.filter(~F.col("base_failed")).select(*names, used), scratch, names)
     estimates = groups.start()
     for turn in range(REFINEMENTS):
         estimates = groups.refine(estimates, f"refined_{turn}")
-    scales = groups.attach(estimates).groupBy("group").agg(F.percentile_approx(groups.distance(), 0.5).alias("middle"))
-    scales = scratch.store(scales, "scales")
     groups.rows = rows
-    final = groups.attach(estimates.join(F.broadcast(scales) if groups.small else scales, "group"))
-    distance = groups.distance() * MEDIAN_DISTANCE / F.greatest("middle", F.lit(MEDIAN_DISTANCE))
+    placed = groups.attach(estimates).withColumns({f"m_{x}": F.when(F.col("few"), 0.0).otherwise(F.col(f"m_{x}")) for x in names})
+    placed = scratch.store(placed.select(*counted.columns, "own", groups.distance().alias("d")), "distances")
+    middles = placed.filter(~F.col("base_failed")).groupBy(F.col("own").alias("_own")).agg(F.percentile_approx("d", 0.5).alias("middle"))
+    final = skew_safe_join(placed, scratch.store(middles, "middles"), [("own", "_own")], "left", small_fits=small)
+    distance = F.col("d") * MEDIAN_DISTANCE / F.greatest("middle", F.lit(MEDIAN_DISTANCE))
     return final.select(
         *counted.columns,
         F.when(~F.col("base_failed"), distance).alias("distance"),

@@ -172,6 +172,17 @@ def test_copies_of_one_junk_page_are_outliers(spark, percent):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(10 * percent, 1000))
 
 
+@pytest.mark.parametrize("size", [2, 30, 150])
+def test_small_sources_are_judged_by_themselves(spark, size):
+    """A clean source rich in symbols stays whole beside small sources of prose; junk in those does not."""
+    rng = random.Random(7)
+    rows = [(i, _prose(rng, rng.randint(50, 400)), "en", f"prose{i % 5}") for i in range(500)]
+    rows += [(1000 + i, _prose(rng, rng.randint(50, 400), rng.choice(["&", "<>", "&&&"])), "en", "code") for i in range(size)]
+    rows += [(2000 + i, _prose(rng, 100, "&&&"), "en", f"prose{i}") for i in range(5)]
+    kept = outliers.apply_quality_rules(spark.createDataFrame(rows, DOCUMENT)).filter("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(500), *range(1000, 1000 + size)]
+
+
 def test_mix_meets_targets(docs, rows):
     measured = mixing.measured(docs)
     found = mixing.mix_sources(measured, mixing.plan_mix(measured)).collect()
