@@ -3,9 +3,11 @@
 A few statistics describe every text.  Fixed limits reject what is too short
 or repeats itself.  The rest is compared with its group, the documents of the
 same language and source.  Every group has a location of its own.  Its scatter
-comes from a minimum-covariance-determinant estimate: starting from medians,
-the half of its documents that lies closest is used to estimate again, a few
-times over, so that up to nearly half of a group may be junk of one kind.
+comes from a minimum-covariance-determinant estimate: the half of its documents
+that lies closest is used to estimate again until that half settles, so that up
+to nearly half of a group may be junk of one kind.  This starts from medians and
+from either side of each median, and the result with the smallest determinant
+counts.
 Groups with too few documents for that take the scatter of their language,
 estimated in the same way from how all its documents differ from the medians
 of their groups.  Documents whose Mahalanobis distance from their group is
@@ -28,8 +30,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# Share of each group that its estimate rests on, and how often it is refined.
-CORE_SHARE, REFINEMENTS = 0.5, 3
+# Share of each group that its estimate rests on, and the fall of the determinant's logarithm that calls for another step.
+CORE_SHARE, LEAST_FALL = 0.5, 0.001
 # Smaller groups take the scatter of their language: half of them is under five documents for each statistic.
 MIN_GROUP = 40
 # Deviations below these count as these, so that statistics that hardly vary do not reject slight changes.
@@ -103,28 +105,40 @@ class _Groups:
         self.rows, self.scratch, self.names = rows, scratch, names
         self.small = None
 
-    def attach(self, estimates: DataFrame) -> DataFrame:
-        """Put each group's estimate on its rows; a group may hold most of them."""
+    def attach(self, estimates: DataFrame, how: str = "left") -> DataFrame:
+        """Put each group's estimates on its rows; a group may hold most of them."""
         if self.small is None:
             self.small = fits_broadcast(estimates)
         right = estimates.withColumnRenamed("group", "_group")
-        return skew_safe_join(self.rows, right, [("group", "_group")], "left", small_fits=self.small).drop("_group")
+        return skew_safe_join(self.rows, right, [("group", "_group")], how, small_fits=self.small).drop("_group")
 
-    def start(self) -> DataFrame:
-        """The medians, which are zero, and deviations from them as a first location and scatter."""
-        spread = self.rows.groupBy("group").agg(
+    def moments(self, rows: DataFrame, *others: Column) -> DataFrame:
+        return rows.groupBy("group", "start").agg(
+            *[F.avg(x).alias(f"m_{x}") for x in self.names],
+            *[F.covar_pop(x, y).alias(f"c_{x}_{y}") for i, x in enumerate(self.names) for y in self.names[: i + 1]],
+            *others,
+        )
+
+    def starts(self) -> DataFrame:
+        """First locations and scatters: the medians, which are zero, with deviations from them, and the rows on either side of each."""
+        spread = self.rows.groupBy("group").agg(*[(1.4826 * F.percentile_approx(F.abs(x), 0.5)).alias(f"s_{x}") for x in self.names])
+        medians = spread.select(
+            "group",
+            F.lit(0).alias("start"),
             *[F.lit(0.0).alias(f"m_{x}") for x in self.names],
-            *[(1.4826 * F.percentile_approx(F.abs(x), 0.5)).alias(f"s_{x}") for x in self.names],
+            *[
+                (F.pow(f"s_{x}", F.lit(2)) if x == y else F.lit(0.0)).alias(f"c_{x}_{y}")
+                for i, x in enumerate(self.names)
+                for y in self.names[: i + 1]
+            ],
         )
-        covariances = {
-            f"c_{x}_{y}": F.pow(f"s_{x}", F.lit(2)) if x == y else F.lit(0.0)
-            for i, x in enumerate(self.names)
-            for y in self.names[: i + 1]
-        }
-        return self.scratch.store(self.factored(spread.withColumns(covariances)), "start")
+        sides = [side for x in self.names for side in (F.col(x) <= 0, F.col(x) >= 0)]
+        start = F.explode(F.array(*[F.when(side, F.lit(i)) for i, side in enumerate(sides, 1)])).alias("start")
+        halves = self.moments(self.rows.select("*", start).filter("start is not null"))
+        return self.scratch.store(self.factored(medians.unionByName(halves)).withColumn("det", F.lit(float("inf"))), "starts")
 
     def factored(self, moments: DataFrame) -> DataFrame:
-        """Replace covariances by their Cholesky factors, with the least deviations added."""
+        """Replace covariances by their Cholesky factors, with the least deviations added; ``det`` is the determinant's logarithm."""
         out = moments
         for i, x in enumerate(self.names):
             for j, y in enumerate(self.names[: i + 1]):
@@ -135,7 +149,8 @@ class _Groups:
                 else:
                     factor = rest / F.col(f"l_{y}_{y}")
                 out = out.withColumn(f"l_{x}_{y}", factor)
-        return out.select("group", *[f"m_{x}" for x in self.names], *[c for c in out.columns if c.startswith("l_")])
+        det = reduce(lambda a, b: a + b, [2 * F.log(f"l_{x}_{x}") for x in self.names])
+        return out.select(*[c for c in out.columns if not c.startswith("c_")], det.alias("det"))
 
     def distance(self) -> Column:
         """Squared Mahalanobis distance by forward substitution."""
@@ -148,18 +163,28 @@ class _Groups:
         return reduce(lambda a, b: a + b, [s * s for s in solved])
 
     def refine(self, estimates: DataFrame, name: str) -> DataFrame:
-        """Estimate again from the closest ``CORE_SHARE`` of each group."""
-        near = self.attach(estimates).withColumn("d", self.distance())
+        """Estimate again from the closest ``CORE_SHARE`` of each group; ``before`` is the former ``det``."""
+        near = self.attach(estimates, "inner").withColumn("d", self.distance())
         limits = self.scratch.store(
-            near.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")), f"limits_{name}"
+            near.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")), f"limits_{name}"
         )
-        core = self.attach(estimates.join(F.broadcast(limits) if self.small else limits, "group"))
+        core = self.attach(estimates.join(F.broadcast(limits) if self.small else limits, ["group", "start"]), "inner")
         core = core.filter(self.distance() <= F.col("limit"))
-        moments = core.groupBy("group").agg(
-            *[F.avg(x).alias(f"m_{x}") for x in self.names],
-            *[F.covar_pop(x, y).alias(f"c_{x}_{y}") for i, x in enumerate(self.names) for y in self.names[: i + 1]],
-        )
-        return self.scratch.store(self.factored(moments), name)
+        return self.scratch.store(self.factored(self.moments(core, F.first("det").alias("before"))), name)
+
+    def settled(self) -> DataFrame:
+        """For each group the estimate with the smallest determinant, after refining all starts until theirs stop falling.
+
+        The least deviations keep determinants from falling for ever.
+        """
+        found, falling = [], self.starts()
+        while not found or not falling.isEmpty():
+            refined = self.refine(falling, f"refined_{len(found)}")
+            found.append(refined.drop("before"))
+            falling = refined.filter(F.col("before") - F.col("det") > LEAST_FALL).drop("before")
+        estimate = F.struct(*[c for c in found[0].columns if c.startswith(("m_", "l_"))])
+        best = reduce(DataFrame.unionByName, found).groupBy("group").agg(F.min_by(estimate, F.struct("det", "start")).alias("best"))
+        return self.scratch.store(best.select("group", "best.*"), "settled")
 
 
 def _median(x: str) -> Column:
@@ -206,9 +231,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     rows = scratch.store(rows, "vectors")
     used = F.explode(F.array_distinct(F.array("language", "group"))).alias("group")
     groups = _Groups(rows.filter(~F.col("base_failed")).select(*names, used), scratch, names)
-    estimates = groups.start()
-    for turn in range(REFINEMENTS):
-        estimates = groups.refine(estimates, f"refined_{turn}")
+    estimates = groups.settled()
     groups.rows = rows
     placed = groups.attach(estimates).withColumns({f"m_{x}": F.when(F.col("few"), 0.0).otherwise(F.col(f"m_{x}")) for x in names})
     placed = scratch.store(placed.select(*counted.columns, "own", groups.distance().alias("d")), "distances")

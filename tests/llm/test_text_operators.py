@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from tarmac.llm import bpe, chat, jobs, language, line_quality, mixing, outliers
 from tarmac.llm import near_duplicates as near_duplicates_module
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tarmac.llm.passages import level_lengths, remove_repeated_passages
+from tarmac.llm.scratch import Scratch
 from tests.conftest import data_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -183,6 +185,20 @@ def test_small_sources_are_judged_by_themselves(spark, size):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(500), *range(1000, 1000 + size)]
 
 
+def test_scatter_does_not_depend_on_one_start(spark):
+    """Made-up statistics whose medians lie between a long, narrow majority and a round cluster beside it."""
+    rng, names = random.Random(0), list(outliers.LEAST_DEVIATION)
+    along = [rng.gauss(0, 6) for _ in range(240)]
+    rows = [[t, t + rng.gauss(0, 0.3), rng.gauss(0, 0.3) - t, rng.gauss(0, 0.3)] for t in along]
+    rows += [[at + rng.gauss(0, 0.8) for at in (5, -5, 5, 0)] for _ in range(160)]
+    middle = [statistics.median(column) for column in zip(*rows)]
+    rows = [(1, i < 240, *(x - m for x, m in zip(row, middle))) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(rows, ["group", "usual", *names])
+    groups = outliers._Groups(df, Scratch(spark, "test"), names)
+    near = groups.attach(groups.settled()).select("usual", (groups.distance() <= outliers.MAX_DISTANCE).alias("near"))
+    assert near.filter("usual = near").count() == 400
+
+
 def test_mix_meets_targets(docs, rows):
     measured = mixing.measured(docs)
     found = mixing.mix_sources(measured, mixing.plan_mix(measured)).collect()
