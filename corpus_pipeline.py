@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.bpe import encode_texts
+from tarmac.llm.bpe import decode_ids, encode_texts
 from tarmac.llm.jobs import rank_file
 from tarmac.llm.line_quality import fit_quality_model, score_quality
 from tarmac.llm.mixing import mixed_documents
@@ -45,8 +45,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    return encode_texts(docs, rank_file()).select("doc_id", "source", "lang", "token_ids")
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and the digest of the text decoded from them."""
+    encoded = encode_texts(docs, rank_file()).select("doc_id", "source", "lang", "token_ids")
+    return decode_ids(encoded, rank_file()).select(*encoded.columns, F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import bpe, chat, jobs, language, line_quality, mixing, outliers, url_filter, vector_search
 from tarmac.llm import near_duplicates as near_duplicates_module
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -236,6 +237,11 @@ def test_token_columns(docs, rows):
     assert len(back) == len(rows) and all(bytes(r.decoded) == (r.text or "").encode() for r in back)
 
 
+def test_corpus_tokens_decode_to_their_texts(spark, docs, rows):
+    found = corpus_pipeline.tokenize(spark, docs, "").select("doc_id", "decoded_sha256").collect()
+    assert Counter(map(tuple, found)) == Counter((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in rows)
+
+
 def test_turns_read_back():
     # Made-up turns whose texts hold the template's own marks.
     rng = random.Random(3)
