@@ -84,7 +84,9 @@ class UrlModel:
 
 
 def train_url_model(labelled: DataFrame, size: int = TRAINING_URLS) -> UrlModel:
-    """Fit the trees on at most ``size`` rows of ``labelled`` (``url``, ``blocked`` 0 or 1).
+    """Fit the trees on at most ``size`` different rows of ``labelled`` (``url``, ``blocked`` 0 or 1).
+
+    A URL counts once, however many pages have it.
 
     With labels of one kind only, or none, no tree can be grown: that kind,
     or ``allow``, becomes the verdict for all URLs.
@@ -93,7 +95,8 @@ def train_url_model(labelled: DataFrame, size: int = TRAINING_URLS) -> UrlModel:
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    sample = bounded_sample(labelled.select("url", F.col("blocked").cast("double").alias("blocked")), size, "url")
+    different = labelled.select("url", F.col("blocked").cast("double").alias("blocked")).distinct()
+    sample = bounded_sample(different, size, "url")
     checkpoint_root(labelled.sparkSession)
     sample = sample.repartition(1).checkpoint()
     share = sample.agg(F.avg("blocked")).first()[0]

@@ -272,6 +272,12 @@ def test_url_rules(spark):
     assert all(r.verdict in ("allow", "block") for r in found)
 
 
+def test_urls_of_many_pages_train_once(spark):
+    urls = [(f"https://a{i}.org/{'x' * i}", i % 2) for i in range(6)]
+    labelled = spark.createDataFrame(urls * 200, "url string, blocked int")
+    assert url_filter.train_url_model(labelled, size=10).trees is not None
+
+
 def test_best_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 300)
     rng = random.Random(4)
