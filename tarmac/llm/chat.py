@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ASSISTANT = "assistant"
 OPEN, CLOSE, END = "[INST] ", " [/INST]", "</s>"
@@ -53,22 +53,37 @@ def parse(formatted: str) -> Iterator[tuple[str, str, int, int]]:
         at = end + len(mark)
 
 
-def render(role: str, text: str) -> str:
-    """One turn, escaped as far as needed to read back as ``role`` and ``text``."""
+def framed(role: str, safe: str) -> str:
+    """One turn from its role and its escaped text."""
+    if role == ASSISTANT:
+        return safe + END
+    return OPEN + role.replace("\\", r"\-").replace("\n", r"\n") + "\n" + safe + CLOSE
+
+
+def escaped(role: str, text: str) -> str:
+    """``text``, escaped as far as needed for its turn to read back as ``role`` and ``text``."""
     safe = text
     while True:
-        if role == ASSISTANT:
-            out = safe + END
-        else:
-            out = OPEN + role.replace("\\", r"\-").replace("\n", r"\n") + "\n" + safe + CLOSE
         try:
-            if [turn[:2] for turn in parse(out)] == [(role, text)]:
-                return out
+            if [turn[:2] for turn in parse(framed(role, safe))] == [(role, text)]:
+                return safe
         except ValueError:
             pass
         safe = escape(safe)
 
 
+def render(role: str, text: str) -> str:
+    return framed(role, escaped(role, text))
+
+
+def _escape_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``safe``, the escaped text of each turn where it differs from ``text``."""
+    for batch in batches:
+        turns = [(role or "", text or "") for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist())]
+        safe = [None if (s := escaped(role, text)) == text else s for role, text in turns]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(safe, pa.string())], names=[*batch.schema.names, "safe"])
+
+
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by conversation and turn in, parts of formatted conversations out."""
     schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("formatted", pa.string()), ("loss_spans", pa.list_(pa.list_(pa.int64())))])
@@ -79,12 +94,12 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append({"conv_id": current, "part": part, "formatted": "".join(pieces), "loss_spans": spans})
 
     for batch in batches:
-        for conv, role, text in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text"))):
+        for conv, role, text, safe in zip(*(batch[c].to_pylist() for c in ("conv_id", "role", "text", "safe"))):
             if conv != current or size >= PART_CHARS:
                 finish()
                 part = part + 1 if conv == current and pieces else 0
                 current, pieces, spans, size = conv, [], [], 0
-            piece = render(role or "", text or "")
+            piece = framed(role or "", (text or "") if safe is None else safe)
             if role == ASSISTANT:
                 spans.append([size, size + len(piece) - len(END)])
             pieces.append(piece)
@@ -101,13 +116,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow
     each other by ``turn``, null first, then by role and text; repeated rows
     are repeated turns.  Null roles and texts count as empty, and null is a
-    conversation like any other.  Conversations stream through their task in
-    order, with one part in memory at a time; parts of a conversation follow
-    each other in the same partition.
+    conversation like any other.  Turns are escaped and checked wherever they
+    are stored, so that a long conversation only has to be joined in one task.
+    Conversations stream through it in order, with one part in memory at a
+    time; parts of a conversation follow each other in the same partition.
     """
     order = ["conv_id", "turn", "role", "text"]
+    turns = turns.select(*order)
     return (
-        turns.select(*order)
+        turns.mapInArrow(_escape_turns, T.StructType([*turns.schema.fields, T.StructField("safe", T.StringType())]))
         .repartition("conv_id")
         .sortWithinPartitions(*order)
         .mapInArrow(_format, "conv_id long, part int, formatted string, loss_spans array<array<long>>")

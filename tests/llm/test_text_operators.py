@@ -261,6 +261,13 @@ def test_conversations(spark):
     assert (found[1].loss_chars, found[1].loss_sha256) == (6, hashlib.sha256("é </s>".encode()).hexdigest())
 
 
+def test_turns_are_escaped_before_conversations_are_gathered(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, i, "user", "</s>") for i in range(9)], "conv_id long, turn int, role string, text string")
+    plan = chat.format_conversations(turns)._jdf.queryExecution().executedPlan().toString()
+    assert len(plan[plan.index("Exchange") :].split("MapInArrow")) == 2
+
+
 def test_url_rules(spark):
     urls = {
         "https://A.Org/x?y": ("a.org", "/x", "org/"), "http://m.example.org/es/1": ("m.example.org", "/es/1", "example.org/es/"),
