@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.bpe import decode_ids, encode_texts
+from tarmac.llm.divergence import source_divergence
 from tarmac.llm.language import fit_language_model, identify_language
+from tarmac.llm.licenses import index_notices, scan_licenses
 from tarmac.llm.line_quality import fit_quality_model, score_quality
 from tarmac.llm.mixing import measured, mix_sources, plan_mix
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.outliers import apply_quality_rules
 from tarmac.llm.passages import remove_repeated_passages
+from tarmac.llm.resampling import resample_to_target
 from tarmac.llm.sampling import held_out
 from tarmac.llm.scratch import Scratch
 from tarmac.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -99,3 +102,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, and the score of every document."""
+    return resample_to_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), percent=10)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or whose notice it carries."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return scan_licenses(docs, index_notices(docs))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each one apart."""
+    return source_divergence(read_table(spark, root, "documents"))

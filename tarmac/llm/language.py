@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.sampling import bounded_sample, held_out
-from tarmac.llm.words import blocks, texts_of
+from tarmac.llm.words import Texts, blocks
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
@@ -153,7 +153,7 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch["text"])
+            texts = Texts(batch["text"])
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for begin, end in blocks(texts) if network else ():
                 found = network.text_probabilities(texts[begin:end])

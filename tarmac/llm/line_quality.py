@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.sampling import bounded_sample, held_out
-from tarmac.llm.words import WordHasher, blocks, texts_of
+from tarmac.llm.words import Texts, WordHasher, blocks
 
 # Byte classes whose shares describe a line.
 BYTE_CLASSES = (
@@ -208,7 +208,7 @@ def score_quality(docs: DataFrame, model: LineModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = LineReader()
         for batch in batches:
-            texts = texts_of(batch["text"])
+            texts = Texts(batch["text"])
             scores = np.full(len(texts), 0.5)
             for begin, end in blocks(texts) if model else ():
                 scores[begin:end] = model.scores(model.good_share(*reader.read(texts[begin:end])))

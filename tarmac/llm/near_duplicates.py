@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import WordHasher, blocks, scramble, text_key, texts_of
+from tarmac.llm.words import Texts, WordHasher, blocks, scramble, text_key
 from tarmac.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -79,7 +79,7 @@ def _sign(size: int):
         factors, offsets = draws[:MINIMA] | np.uint32(1), draws[MINIMA:]
         numbers = np.arange(1, BANDS + 1, dtype=np.uint64)
         for batch in batches:
-            texts = texts_of(batch["text"])
+            texts = Texts(batch["text"])
             sizes = np.zeros(len(texts), np.int64)
             prints = np.zeros(len(texts), np.uint64)
             minima = np.zeros((len(texts), MINIMA), np.uint32)
@@ -146,7 +146,7 @@ def _confirm(size: int, similarity: float):
         for batch in batches:
             keep = np.zeros(batch.num_rows, bool)
             for i, (b_node, text, other) in enumerate(
-                zip(batch["b"].to_pylist(), texts_of(batch["text"]), batch["other_text"])
+                zip(batch["b"].to_pylist(), Texts(batch["text"]), batch["other_text"])
             ):
                 if b_node != last:
                     last, pivot = b_node, next(shingle_sets(hasher, [(other.as_py() or "").encode()], size))
@@ -164,7 +164,7 @@ def _as_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
-            texts = texts_of(batch["text"])
+            texts = Texts(batch["text"])
             for begin, end in blocks(texts):
                 sets = [x.view(np.int64) for x in shingle_sets(hasher, texts[begin:end], size)]
                 column = pa.array(sets, pa.list_(pa.int64()))

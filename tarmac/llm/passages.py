@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import WordHasher, blocks, text_key, texts_of
+from tarmac.llm.words import Texts, WordHasher, blocks, text_key
 
 WINDOW_WORDS = 50
 
@@ -66,7 +66,7 @@ def _emit(lengths: list[int], window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            texts = texts_of(batch["text"])
+            texts = Texts(batch["text"])
             for begin, end in blocks(texts):
                 words, _, firsts = hasher.words(texts[begin:end])
                 rows, hashes, places = [], [], []
@@ -108,7 +108,7 @@ def _cut(window: int, keep_layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept_texts = [], [], []
-            for text, places in zip(texts_of(batch["text"]), batch["_places"].to_pylist()):
+            for text, places in zip(Texts(batch["text"]), batch["_places"].to_pylist()):
                 words = text.split()
                 counts.append(len(words))
                 if places:

@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 SPACES = "\t\n\x0b\x0c\r"
 # Texts hashed together; a longer text is hashed alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+# Bytes of words where these are letters and digits, or letters alone; all characters beyond ASCII count as letters.
+LETTERS = bytes([*range(65, 91), *range(97, 123), *range(128, 256)])
+LETTERS_AND_DIGITS = bytes(range(48, 58)) + LETTERS
+LOWER_CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def word_array(text: Column) -> Column:
@@ -50,12 +54,15 @@ class WordHasher:
 
     BASE = 0x9E3779B97F4A7C15 | 1
 
-    def __init__(self, lower: bool = False):
+    def __init__(self, lower: bool = False, word_bytes: bytes | None = None):
+        """``word_bytes`` are the bytes that words consist of, by default all but white space."""
         self.byte_values = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x2545F4914F6CDD1D))
         if lower:
             self.byte_values[65:91] = self.byte_values[97:123]
         self.in_word = np.ones(256, bool)
         self.in_word[[9, 10, 11, 12, 13, 32]] = False
+        if word_bytes is not None:
+            self.in_word[:] = np.isin(np.arange(256), list(word_bytes))
         self._grow(BLOCK_BYTES + 1)
 
     def _grow(self, n: int) -> None:
@@ -74,14 +81,23 @@ class WordHasher:
         np.cumsum(values * self.powers[: len(values)], out=sums[1:])
         return scramble((sums[ends] - sums[starts]) * self.inverses[starts])
 
-    def words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(hash of each word, byte start of each word, first word of each text and the total)."""
+    def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(bytes of all texts, start and end of each word in them, first word of each text and the total)."""
         data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         edges = np.flatnonzero(np.diff(self.in_word[data], prepend=False))
         starts, ends = edges[::2], edges[1::2]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         firsts = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
-        return self._ranges(self.byte_values[data], starts, ends), starts, firsts
+        return data, starts, ends, firsts
+
+    def words(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hash of each word, byte start of each word, first word of each text and the total)."""
+        data, starts, ends, firsts = self.spans(texts)
+        return self.hashes(data, starts, ends), starts, firsts
+
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of each word that ``spans`` found."""
+        return self._ranges(self.byte_values[data], starts, ends)
 
     def windows(self, words: np.ndarray, length: int) -> np.ndarray:
         """Hash of every ``length`` consecutive words."""
@@ -89,20 +105,33 @@ class WordHasher:
         return self._ranges(words, starts, starts + length)
 
 
-def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+class Texts:
+    """UTF-8 bytes of an Arrow text column, null as empty, copied only where they are read."""
+
+    def __init__(self, column):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        self._column = column.cast(pa.binary())
+        self.sizes = pc.fill_null(pc.binary_length(self._column), 0).to_numpy(zero_copy_only=False)
+
+    def __len__(self) -> int:
+        return len(self._column)
+
+    def __getitem__(self, at: slice) -> list[bytes]:
+        return [x or b"" for x in self._column[at].to_pylist()]
+
+    def __iter__(self) -> Iterator[bytes]:
+        return (x.as_py() or b"" for x in self._column)
+
+
+def blocks(texts: Texts | list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``BLOCK_BYTES`` each, so that memory follows the longest text only."""
     begin = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_BYTES:
+    for i, own in enumerate(texts.sizes.tolist() if isinstance(texts, Texts) else map(len, texts)):
+        if size and size + own > BLOCK_BYTES:
             yield begin, i
             begin, size = i, 0
-        size += len(text)
+        size += own
     if begin < len(texts):
         yield begin, len(texts)
-
-
-def texts_of(column) -> list[bytes]:
-    """UTF-8 bytes of an Arrow text column, null as empty."""
-    import pyarrow as pa
-
-    return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
