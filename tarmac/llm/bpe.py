@@ -6,21 +6,31 @@ of the split pattern holds white space only at its start: between a character
 that is no white space and a following space the text always splits, whatever
 stands around.  So the window that is encoded again grows from the cut to the
 nearest such place on either side, and all tokens outside it are final.
+
+A long run of white space offers no such place and costs the split pattern
+more than it can take, but it is one piece: all of it at the end of a text, or
+else all but its last character.  So it is encoded without the pattern.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tarmac.llm.words import frees_memory
+
 # Splits a text before byte pairs are merged: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 2048
 LEAF_TOKENS = 4096
+# Characters that the pattern takes for white space, in runs that are encoded apart.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = re.compile(f"[{WHITE_SPACE}]{{4096,}}")
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -68,7 +78,13 @@ class TreeEncoder:
         return np.concatenate((left[: len(left) - before], self._leaf(text[begin:end]), right[after:]))
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encode(text, 0, len(text))
+        parts, begin = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            piece = self._short._encode_single_piece(text[run.start() : end])
+            parts += [self._encode(text, begin, run.start()), np.array(piece, np.uint32)]
+            begin = end
+        return np.concatenate([*parts, self._encode(text, begin, len(text))])
 
 
 def decode(ids: np.ndarray, tokens: list[bytes]) -> bytes:
@@ -95,11 +111,14 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN)
 
     Null and empty texts give no ids.  Strings that look like special tokens
     are ordinary text.  All other columns stay; a column named ``token_ids``
-    is replaced.  ``rank_file`` is read where the job starts.
+    is replaced, and an empty table stays empty.  A text of any length is
+    encoded whole.  ``pattern`` must split white space as the usual one does.
+    ``rank_file`` is read where the job starts.
     """
     with open(rank_file, "rb") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(read_ranks(content.value), pattern)
         for batch in batches:
@@ -114,6 +133,7 @@ def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     with open(rank_file, "rb") as f:
         content = encoded.sparkSession.sparkContext.broadcast(f.read())
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(content.value)
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)

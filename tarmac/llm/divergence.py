@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import LETTERS, LOWER_CASE, Texts, WordHasher, blocks, scramble
+from tarmac.llm.words import LETTERS, LOWER_CASE, Texts, WordHasher, blocks, frees_memory, scramble
 from tarmac.operators.joins import skew_safe_join
 
 # Documents of a language that must have a term for it to count there.
@@ -37,6 +37,7 @@ BLOCK_POSTINGS = 1_000_000
 GROUP = ["lang", "source"]
 
 
+@frees_memory
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term of each group, and one row without a term for each group."""
     hasher = WordHasher(lower=True, word_bytes=LETTERS)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.sampling import bounded_sample, held_out
-from tarmac.llm.words import Texts, blocks
+from tarmac.llm.words import Texts, blocks, frees_memory
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
@@ -138,7 +138,7 @@ def fit_language_model(docs: DataFrame, size: int = TRAINING_TEXTS) -> ByteNetwo
     Documents set aside by ``sampling.held_out`` are not used.
     """
     rows = docs.select("doc_id", "text", "lang").filter(~held_out(F.col("doc_id")) & F.expr("lang is not null and text <> ''"))
-    sample = bounded_sample(rows, size, "doc_id").collect()
+    sample = bounded_sample(rows, size, "doc_id", "text").collect()
     return train_network([r.text.encode() for r in sample], [r.lang for r in sample]) if sample else None
 
 
@@ -151,15 +151,17 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame
     """
     new = ("lang_pred", "lang_score")
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = Texts(batch["text"])
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for begin, end in blocks(texts) if network else ():
-                found = network.text_probabilities(texts[begin:end])
-                for i, best in enumerate(found.argmax(axis=1), begin):
-                    if any(c.isalpha() for c in texts[i].decode()):
-                        names[i], scores[i] = network.languages[best], min(1.0, found[i - begin, best])
+                own = texts[begin:end]
+                found = network.text_probabilities(own)
+                for i, best in enumerate(found.argmax(axis=1)):
+                    if any(c.isalpha() for c in own[i].decode()):
+                        names[begin + i], scores[begin + i] = network.languages[best], min(1.0, found[i, best])
             kept = [c for c in batch.schema.names if c not in new]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(names), pa.array(scores)], names=[*kept, *new])
 

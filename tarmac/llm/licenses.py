@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.words import LETTERS_AND_DIGITS, Texts, WordHasher, blocks
+from tarmac.llm.words import LETTERS_AND_DIGITS, Texts, WordHasher, blocks, frees_memory
 
 # Names of licences as they stand in running text, and their labels.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -87,6 +87,7 @@ def _hashes(text: str) -> np.ndarray:
 def document_frequency(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """In how many texts of ``docs`` each of the sorted word hashes ``words`` occurs."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, total = _hasher(), np.zeros(len(words), np.int64)
         for batch in batches:
@@ -202,6 +203,7 @@ def scan_licenses(docs: DataFrame, index: NoticeIndex, names: dict[str, str] = N
     kept = [f for f in docs.schema.fields if f.name not in ("text", *NEW_COLUMNS)]
     kinds = (*[T.LongType()] * 4, *[T.StringType()] * 2, T.DoubleType())
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, finder = _hasher(), NoticeFinder(index)
         for batch in batches:

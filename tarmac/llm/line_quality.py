@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.sampling import bounded_sample, held_out
-from tarmac.llm.words import Texts, WordHasher, blocks
+from tarmac.llm.words import Texts, WordHasher, blocks, frees_memory
 
 # Byte classes whose shares describe a line.
 BYTE_CLASSES = (
@@ -193,7 +193,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, size: int = TRAINING_T
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).groupBy("doc_id")
     rows = docs.select("doc_id", "text").join(known.agg(F.max("quality").alias("quality")), "doc_id")
-    sample = bounded_sample(rows, size, "doc_id").collect()
+    sample = bounded_sample(rows, size, "doc_id", "text").collect()
     return train_line_model([(r.text or "").encode() for r in sample], [r.quality for r in sample]) if sample else None
 
 
@@ -205,6 +205,7 @@ def score_quality(docs: DataFrame, model: LineModel | None) -> DataFrame:
     ``docs`` named ``quality_score`` is replaced, all others stay.
     """
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = LineReader()
         for batch in batches:

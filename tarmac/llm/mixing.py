@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.other_columns import restored, set_aside
 from tarmac.llm.scratch import Scratch
 from tarmac.llm.words import text_key, word_array
 from tarmac.operators.joins import skew_safe_join
@@ -34,14 +35,21 @@ def quality_weight(text: Column) -> Column:
     return 1 - F.least(F.lit(0.5), 5 * symbols / F.greatest(F.length(text), F.lit(1)))
 
 
-def measured(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` with ``size`` in words and ``sampling_key``, equal for equal rows and in every run."""
+def measured(docs: DataFrame, seed: int = 0, quality: Column | None = None) -> DataFrame:
+    """``docs`` with ``size`` in words and ``sampling_key``, equal for equal rows and in every run.
+
+    ``quality`` is a positive weight by which better documents tend to come
+    first, such as a model's score; without one, or where it is null, symbols
+    in the text decide.  Columns of ``docs`` named like the new ones are replaced.
+    """
+    by_symbols = quality_weight(F.col("text"))
+    quality = by_symbols if quality is None else F.greatest(F.coalesce(quality, by_symbols), F.lit(1e-6))
     draw = F.xxhash64("doc_id", text_key(F.col("text")), F.lit(seed)).cast("double")
     uniform = draw / F.lit(2.0**64) + 0.5
     return docs.withColumns(
         {
             "size": F.size(word_array(F.col("text"))).cast("long"),
-            "sampling_key": -F.log(F.greatest(uniform, F.lit(2.0**-64))) / quality_weight(F.col("text")),
+            "sampling_key": -F.log(F.greatest(uniform, F.lit(2.0**-64))) / quality,
         }
     )
 
@@ -102,7 +110,8 @@ def plan_mix(
     last_range = crossing(sums.join(renamed, same).drop("_source"), "range", F.lit(0)).select(
         F.col("source").alias("_source"), F.col("range").alias("_range"), F.col("before").alias("start"), "rest"
     )
-    inside = ranged.join(F.broadcast(last_range), same & (F.col("range") == F.col("_range")))
+    on = [("source", "_source"), ("range", "_range")]
+    inside = skew_safe_join(ranged, last_range, on, "inner", salt_from=["sampling_key"], null_safe=True)
     by_key = inside.groupBy("source", "sampling_key", "start", "rest").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("ties")
     )
@@ -134,10 +143,15 @@ def mix_sources(rows: DataFrame, plan: DataFrame, whole_documents: bool = False)
     return joined.select(*columns, "source_size", "target", taken.cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: whole documents of ``docs``, each as often as it is taken, columns unchanged."""
-    rows = measured(docs)
+def mixed_documents(docs: DataFrame, quality: Column | None = None, **options) -> DataFrame:
+    """The mix itself: whole documents of ``docs``, each as often as it is taken, columns unchanged.
+
+    ``quality`` is computed from the columns ``doc_id``, ``source`` and ``text``.
+    An empty table gives an empty mix, and a document without words is never taken.
+    """
+    used = ("doc_id", "source", "text")
+    rows = measured(set_aside(docs, *used), quality=quality)
     taken = mix_sources(rows, plan_mix(rows, **options), whole_documents=True)
     copies = (F.col("taken") / F.col("size")).cast("int")
     repeated = taken.filter("taken > 0").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
-    return repeated.select(*docs.columns)
+    return restored(repeated, docs.columns, *used)

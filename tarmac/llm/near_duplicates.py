@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.other_columns import restored, set_aside
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import Texts, WordHasher, blocks, scramble, text_key
+from tarmac.llm.words import Texts, WordHasher, blocks, frees_memory, scramble, text_key
 from tarmac.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -73,6 +74,7 @@ def _minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> n
 def _sign(size: int):
     """Arrow function from texts to set sizes, set fingerprints, band keys and packed low bits."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         draws = scramble(np.arange(1, 2 * MINIMA + 1, dtype=np.uint64)).astype(np.uint32)
@@ -140,6 +142,7 @@ def _least_estimate(similarity: float) -> float:
 def _confirm(size: int, similarity: float):
     """Arrow function keeping the pairs whose full shingle sets are similar enough."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         last, pivot = None, None
@@ -161,6 +164,7 @@ def _confirm(size: int, similarity: float):
 def _as_sets(size: int):
     """Arrow function from texts to their full shingle sets."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
@@ -396,9 +400,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     The row with the smallest ``doc_id`` stays; of identical rows one stays.
     """
     kept = near_duplicates(docs, **options).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return (
-        _with_row_key(docs)
+    rows = (
+        _with_row_key(set_aside(docs, "doc_id", "text"))
         .join(kept.select("text_key", F.xxhash64("doc_id", "text_key").alias("row_key")), ROW_KEY, "left_semi")
         .dropDuplicates(ROW_KEY)
-        .select(*docs.columns)
     )
+    return restored(rows, docs.columns, "doc_id", "text")

@@ -8,9 +8,9 @@ that lies closest is used to estimate again until that half settles, so that up
 to nearly half of a group may be junk of one kind.  This starts from medians and
 from either side of each median, and the result with the smallest determinant
 counts.
-Groups with too few documents for that take the scatter of their language,
-estimated in the same way from how all its documents differ from the medians
-of their groups.  Documents whose Mahalanobis distance from their group is
+The fewer documents a group has, the more its estimate leans on the scatter of
+its language, estimated in the same way from how all documents of the language
+differ from the medians of their groups.  Documents whose Mahalanobis distance from their group is
 extreme are rejected.  Everything is an aggregate or a column expression;
 groups are only ever combined map-side.
 """
@@ -32,8 +32,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Share of each group that its estimate rests on, and the fall of the determinant's logarithm that calls for another step.
 CORE_SHARE, LEAST_FALL = 0.5, 0.001
-# Smaller groups take the scatter of their language: half of them is under five documents for each statistic.
-MIN_GROUP = 40
+# The language's scatter counts like this many documents of a group.
+LANGUAGE_DOCUMENTS = 40
 # Deviations below these count as these, so that statistics that hardly vary do not reject slight changes.
 LEAST_DEVIATION = {"x_length": 0.5, "x_word": 0.1, "x_symbols": 0.5, "x_lines": 0.5}
 # Median of the squared distance of normal data in four dimensions, and the squared distance that rejects.
@@ -192,6 +192,18 @@ def _median(x: str) -> Column:
     return (F.percentile_approx(x, 0.5) - F.percentile_approx(-F.col(x), 0.5)) / 2
 
 
+def _blended(estimates: DataFrame, named: DataFrame) -> DataFrame:
+    """Estimates of each group, mixed with those of its language; a mean of Cholesky factors is one as well."""
+    language = estimates.select(F.col("group").alias("language"), *[F.col(c).alias(f"of_{c}") for c in estimates.columns if c != "group"])
+    both = named.select(F.col("own").alias("group"), "language", "own_part").join(estimates, "group").join(language, "language")
+    part = F.col("own_part")
+    return both.select(
+        "group",
+        *[(part * F.col(c)).alias(c) for c in estimates.columns if c.startswith("m_")],
+        *[(part * F.col(c) + (1 - part) * F.col(f"of_{c}")).alias(c) for c in estimates.columns if c.startswith("l_")],
+    )
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """For every row of ``docs``: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
@@ -201,9 +213,9 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     ``MAX_DISTANCE`` from their language and source are not kept; the distance
     is scaled so that the group's median is that of normal data.
 
-    Each language and source is judged around its own location.  With fewer
-    than ``MIN_GROUP`` documents that pass the fixed limits, the location is
-    their medians, and only the scatter comes from the whole language.
+    Each language and source is judged around its own location.  Its estimate
+    is blended with its medians and the scatter of the whole language, which
+    count like ``LANGUAGE_DOCUMENTS`` documents.
 
     Null and empty texts have no words and fail.  Null languages and sources
     are groups like any other.  Repeated rows each count.
@@ -218,7 +230,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
         F.col("source").alias("_source"),
         F.xxhash64(*language, F.isnull("source"), "source").alias("own"),
         F.xxhash64(*language, F.lit("all sources")).alias("language"),
-        (F.col("n") < MIN_GROUP).alias("few"),
+        (F.col("n") / (F.col("n") + LANGUAGE_DOCUMENTS)).alias("own_part"),
         *[f"m_{x}" for x in names],
     )
     named = scratch.store(named, "groups")
@@ -226,14 +238,14 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     on = [("lang", "_lang"), ("source", "_source")]
     rows = skew_safe_join(counted.withColumns(_transformed()), named, on, "left", null_safe=True, small_fits=small)
     rows = rows.withColumns({x: F.col(x) - F.col(f"m_{x}") for x in names}).select(
-        *counted.columns, *names, "own", "language", "few", F.when(F.col("few"), F.col("language")).otherwise(F.col("own")).alias("group")
+        *counted.columns, *names, "own", "language", F.col("own").alias("group")
     )
     rows = scratch.store(rows, "vectors")
-    used = F.explode(F.array_distinct(F.array("language", "group"))).alias("group")
+    used = F.explode(F.array("language", "own")).alias("group")
     groups = _Groups(rows.filter(~F.col("base_failed")).select(*names, used), scratch, names)
     estimates = groups.settled()
     groups.rows = rows
-    placed = groups.attach(estimates).withColumns({f"m_{x}": F.when(F.col("few"), 0.0).otherwise(F.col(f"m_{x}")) for x in names})
+    placed = groups.attach(_blended(estimates, named))
     placed = scratch.store(placed.select(*counted.columns, "own", groups.distance().alias("d")), "distances")
     middles = placed.filter(~F.col("base_failed")).groupBy(F.col("own").alias("_own")).agg(F.percentile_approx("d", 0.5).alias("middle"))
     final = skew_safe_join(placed, scratch.store(middles, "middles"), [("own", "_own")], "left", small_fits=small)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import Texts, WordHasher, blocks, text_key
+from tarmac.llm.words import Texts, WordHasher, blocks, frees_memory, text_key
 
 WINDOW_WORDS = 50
 
@@ -63,6 +63,7 @@ def _emit(lengths: list[int], window: int):
     """
     length, before = lengths[-1], lengths[-2] if len(lengths) > 1 else None
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -105,6 +106,7 @@ def _without(text: bytes, gone: np.ndarray) -> bytes:
 def _cut(window: int, keep_layout: bool):
     """Arrow function removing the words covered by the windows that start at ``places``."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept_texts = [], [], []

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.scratch import Scratch
-from tarmac.llm.words import LETTERS_AND_DIGITS, LOWER_CASE, Texts, blocks
+from tarmac.llm.words import LETTERS_AND_DIGITS, LOWER_CASE, Texts, blocks, frees_memory
 
 BUCKETS = 10_000
 # Documents with fewer words are never drawn.
@@ -103,6 +103,7 @@ class FeatureReader:
 def bucket_counts(texts: DataFrame, most_words: int = 1, buckets: int = BUCKETS) -> np.ndarray:
     """How many features of column ``text`` fall into each bucket; tasks send one row for each bucket at most."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, total = FeatureReader(most_words, buckets), np.zeros(buckets, np.int64)
         for batch in batches:
@@ -129,6 +130,7 @@ def bucket_gains(documents: np.ndarray, target: np.ndarray) -> np.ndarray:
 def weigh_documents(docs: DataFrame, gains: np.ndarray, most_words: int = 1) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_features`` and ``weight``, the sum of its features' gains, for each document."""
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = FeatureReader(most_words, len(gains))
         for batch in batches:

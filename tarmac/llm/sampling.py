@@ -15,10 +15,14 @@ def bounded_sample(rows: DataFrame, size: int, *identity: str) -> DataFrame:
     """At most ``size`` rows, always the same ones: those with the smallest hashes of the ``identity`` columns.
 
     A first filter by hash leaves little more than ``size`` rows of a large
-    table, so that no partition has to offer ``size`` rows of its own.
+    table, so that no partition has to offer ``size`` rows of its own.  Rows
+    with equal ``identity`` pass it together, so it is the tightest one known
+    to leave enough.
     """
     draw = F.xxhash64(*identity, F.lit(7))
-    total = rows.count()
-    if total > 2 * size:
-        rows = rows.filter(draw / F.lit(2.0**64) + 0.5 < 1.3 * size / total)
+    uniform = draw / F.lit(2.0**64) + 0.5
+    left = rows.agg(*[F.count_if(uniform < 2.0**-k) for k in range(40)]).first()
+    tightest = max((k for k, n in enumerate(left) if n >= size), default=0)
+    if tightest:
+        rows = rows.filter(uniform < 2.0**-tightest)
     return rows.orderBy(draw, *identity).limit(size)

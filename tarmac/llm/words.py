@@ -125,6 +125,27 @@ class Texts:
         return (x.as_py() or b"" for x in self._column)
 
 
+def frees_memory(run: Callable) -> Callable:
+    """Make the Arrow function ``run`` hand free memory back to the system after each task.
+
+    Python workers are reused, and without this each would hold on to the most
+    that any earlier task needed.
+    """
+
+    def wrapped(batches: Iterator) -> Iterator:
+        import ctypes
+
+        import pyarrow as pa
+
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return wrapped
+
+
 def blocks(texts: Texts | list[bytes]) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``BLOCK_BYTES`` each, so that memory follows the longest text only."""
     begin = size = 0

@@ -16,6 +16,7 @@ from tarmac.llm import bpe, chat, jobs, language, line_quality, mixing, outliers
 from tarmac.llm import near_duplicates as near_duplicates_module
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tarmac.llm.passages import level_lengths, remove_repeated_passages
+from tarmac.llm.sampling import bounded_sample
 from tarmac.llm.scratch import Scratch
 from tests.conftest import data_root
 
@@ -231,6 +232,68 @@ def test_tree_encoding_equals_whole_encoding():
         assert bpe.decode(ids, tokens) == text.encode()
 
 
+def test_long_runs_of_white_space(monkeypatch):
+    with open(jobs.rank_file(), "rb") as f:
+        ranks = bpe.read_ranks(f.read())
+    import tiktoken
+
+    whole = tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = {rank: token for token, rank in ranks.items()}
+    tree, rng = bpe.TreeEncoder(ranks, leaf_chars=3), random.Random(4)
+    long = "a" + " " * 1_500_000 + "b" + "\n" * 1_500_000
+    assert b"".join(tokens[i] for i in tree.encode(long).tolist()) == long.encode()
+    monkeypatch.setattr(bpe, "LONG_RUN", re.compile(f"[{bpe.WHITE_SPACE}]{{3,}}"))
+    for _ in range(3000):
+        text = "".join(rng.choices([" ", " ", "\n", "\t", "\u3000", "\x1f", "\x85", "a", "'s", "!"], k=rng.randint(0, 25)))
+        assert tree.encode(text).tolist() == whole.encode_ordinary(text), repr(text)
+
+
+@pytest.mark.parametrize("doc_id", [None, 2])
+def test_samples_of_rows_that_share_an_id(spark, doc_id):
+    rows = spark.range(50_000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    assert bounded_sample(rows, 3000, "doc_id", "text").count() == 3000
+    different = rows.select("doc_id", F.rand(1).cast("string").alias("text"))
+    assert bounded_sample(different, 3000, "doc_id", "text").distinct().count() == 3000
+
+
+def test_columns_with_the_names_of_new_ones_survive(spark):
+    names = ["size", "sampling_key", "target", "taken", "text_key", "row_key", "n_words", "n_removed", "kept_text", "quality_score"]
+    docs = spark.range(40).select(
+        F.col("id").alias("doc_id"),
+        F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.xxhash64(i, "id"))).alias("text"),
+        F.lit("s").alias("source"),
+        *[F.concat(F.lit(name), "id").alias(name) for name in names],
+    )
+    same = lambda found: all(row[name] == f"{name}{row.doc_id}" for row in found for name in names)
+    kept, cut, mixed = drop_near_duplicates(docs), corpus_pipeline.cut_repeated_passages(spark, docs, ""), mixing.mixed_documents(docs)
+    for found in (kept, cut, mixed):
+        assert found.columns == docs.columns and found.count() >= 40 and same(found.collect())
+
+
+def test_mix_follows_weights_and_quality(spark):
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.array(*map(F.lit, "abcd"))[(F.col("id") % 4).cast("int")].alias("source"), F.repeat(F.lit("w "), F.lit(25)).alias("text")
+    )
+    rows = mixing.measured(docs, quality=F.when(F.col("doc_id") % 8 < 4, 1.0).otherwise(0.01))
+    found = mixing.mix_sources(rows, mixing.plan_mix(rows, weights=(5, 2, 1), total_share=0.5))
+    taken = {r.source: r.taken for r in found.groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    parts = {"a": 5, "b": 2, "c": 1, "d": 5}
+    assert all(abs(taken[s] - 50_000 * part / 13) <= 1 for s, part in parts.items())
+    # Half of every source's documents weigh a hundred times as much as the others.
+    assert found.filter("source = 'b' and taken > 0 and doc_id % 8 >= 4").count() < 20
+
+
+def test_whole_pipeline(spark):
+    root = f"{data_root()}/sf0.001"
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    found = corpus_pipeline.run(spark, root).collect()
+    assert len({r.doc_id for r in found}) > len(docs) / 4
+    digests = {i: hashlib.sha256((r.text or "").encode()).hexdigest() for i, r in docs.items()}
+    # Most texts come out as they went in, the others without their repeated passages.
+    assert sum(r.decoded_sha256 == digests[r.doc_id] for r in found) > 0.8 * len(found)
+    assert all(r.source == docs[r.doc_id].source for r in found)
+
+
 def test_token_columns(docs, rows):
     encoded = bpe.encode_texts(docs, jobs.rank_file())
     back = bpe.decode_ids(encoded, jobs.rank_file()).select("text", "decoded").collect()
