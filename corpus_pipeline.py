@@ -14,29 +14,34 @@ from tarmac.llm.jobs import rank_file
 from tarmac.llm.line_quality import fit_quality_model, score_quality
 from tarmac.llm.mixing import mixed_documents
 from tarmac.llm.near_duplicates import drop_near_duplicates
+from tarmac.llm.other_columns import restored, set_aside
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.scratch import Scratch
 from tarmac.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the line model finds more likely good than bad."""
+    """Documents that the line model finds more likely good than bad, columns unchanged; null texts count as empty."""
     model = fit_quality_model(docs, read_table(spark, root, "labels"))
-    return score_quality(docs, model).filter("quality_score >= 0.5").select(*docs.columns)
+    used = ("doc_id", "text")
+    return restored(score_quality(set_aside(docs, *used), model).filter("quality_score >= 0.5"), docs.columns, *used)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, columns unchanged; documents without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without passages of 50 words and more that an earlier one has."""
-    cut = remove_repeated_passages(docs, keep_layout=True)
-    changed = {"text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
-    return cut.withColumns(changed).select(*docs.columns)
+    """All documents, without passages of 50 words and more that an earlier one has.
+
+    A column ``n_chars`` follows the shorter text; all other columns are unchanged.
+    """
+    used = [c for c in docs.columns if c in ("doc_id", "text", "n_chars")]
+    cut = remove_repeated_passages(set_aside(docs, *used), keep_layout=True)
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
+    new = {c: F.when(F.col("n_removed") > 0, changed[c]).otherwise(F.col(c)) for c in used if c in changed}
+    return restored(cut.withColumns(new), docs.columns, *used)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
