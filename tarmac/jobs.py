@@ -265,6 +265,11 @@ def station_category_hours(spark: SparkSession, root: str) -> DataFrame:
     return W.station_category_hours(weather_observations_dedup(spark, root))
 
 
+def weather_spell_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each spell of weather did to an airport's arrivals, next to its delays in good weather."""
+    return W.weather_spell_impact(stage_weather(spark, root), stage_flights(spark, root))
+
+
 def scan_drifted_weather(spark: SparkSession, root: str) -> DataFrame:
     """Current and older weather files read as one table."""
     return W.scan_drifted_weather([T.weather_reports(spark, root), T.weather_backfill(spark, root)])
@@ -661,6 +666,11 @@ def stream_holding_alerts(spark: SparkSession, root: str, out: str | None = None
     return ST.alerts_from_sightings(sightings.select(*empty.columns), threshold)
 
 
+def close_aircraft_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than usual separation, with the hour and the smallest distance."""
+    return PO.close_aircraft_pairs(stage_positions(spark, root))
+
+
 def flight_link_components(spark: SparkSession, root: str) -> DataFrame:
     """Flights grouped into components linked by codeshare or by the aircraft seen flying them."""
     flights = stage_flights(spark, root)

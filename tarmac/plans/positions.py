@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import MONITORED_AIRPORTS, holding_flag, safe_percent, severity_rank, truncate_hour
 from tarmac.operators.asof import asof_latest
 from tarmac.operators.geofence import CONUS, inside
+from tarmac.operators.proximity import near_pairs
 from tarmac.operators.sequence import HOUR, epoch_seconds, gap_runs, with_previous, with_running
 from tarmac.plans.flights import pearson
 from tarmac.plans.marts import congestion_input
+from tarmac.session import stored
 
 # Tracks split where sightings are more than this many seconds apart.
 TRACK_GAP_SECONDS = 600
@@ -20,6 +22,9 @@ LANDING_GAP_SECONDS = 600
 HOLDING_GAP_SECONDS = 300
 # A position fetched more than this many seconds after its timestamp is stale.
 STALE_SECONDS = 60
+# Usual separation of aircraft: 3 nautical miles apart or 300 metres in height; sightings this close in time are compared.
+SEPARATION_METERS, SEPARATION_HEIGHT, SEPARATION_SECONDS = 5556.0, 300.0, 10
+EARTH_RADIUS = 6_371_000.0
 
 
 def scope_positions_conus(raw_positions: DataFrame) -> DataFrame:
@@ -279,3 +284,54 @@ def heavy_hitter_aircraft(boxed: DataFrame, min_share: float = 0.01) -> DataFram
         "airport_iata", "icao24", "sightings_estimate"
     )
 
+
+def surface_distance(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Metres between two points along the surface of a sphere, from degrees."""
+    up, across = F.sin(F.radians(lat_b - lat_a) / 2), F.sin(F.radians(lon_b - lon_a) / 2)
+    h = up * up + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across * across
+    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def close_aircraft_pairs(
+    positions: DataFrame,
+    max_seconds: int = SEPARATION_SECONDS,
+    min_height: float = SEPARATION_HEIGHT,
+    min_meters: float = SEPARATION_METERS,
+) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than their separation, per UTC hour.
+
+    Two sightings at most ``max_seconds`` apart are close if they differ by
+    less than ``min_height`` in altitude and less than ``min_meters`` along the
+    surface.  Points on a sphere are also that near in each coordinate of
+    space, which holds at the poles and the date line too, so the grid of
+    cells is laid over space, height and time.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    known = F.col("position_timestamp").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude") & ~F.isnan("baro_altitude")
+    # Repeated sightings are dropped here; the comparison reads what is left several times.
+    sightings = positions.filter((F.col("on_ground") == F.lit(False)) & known).select(
+        "icao24", "position_timestamp", "latitude", "longitude", F.col("baro_altitude").alias("height")
+    )
+    spots = stored(sightings.distinct(), "sightings").withColumns(
+        {
+            "x": EARTH_RADIUS * F.cos(lat) * F.cos(lon),
+            "y": EARTH_RADIUS * F.cos(lat) * F.sin(lon),
+            "z": EARTH_RADIUS * F.sin(lat),
+            "seconds": epoch_seconds("position_timestamp"),
+        }
+    )
+    reach = {"seconds": max_seconds, "height": min_height, "x": min_meters, "y": min_meters, "z": min_meters}
+    pairs = near_pairs(spots, reach, F.col("a.icao24") < F.col("b.icao24"))
+    meters = surface_distance(*[F.col(f"{side}.{name}") for side in "ab" for name in ("latitude", "longitude")])
+    close = pairs.filter(F.abs(F.col("a.height") - F.col("b.height")) < min_height).select(
+        F.col("a.icao24").alias("icao24_a"),
+        F.col("b.icao24").alias("icao24_b"),
+        F.least("a.position_timestamp", "b.position_timestamp").alias("at"),
+        meters.alias("meters"),
+    )
+    names = ["icao24_a", "icao24_b"]
+    by_minute = close.filter(F.col("meters") < min_meters).groupBy(*names, F.floor(epoch_seconds("at") / 60).alias("minute"))
+    minutes = by_minute.agg(F.min("at").alias("at"), F.min("meters").alias("meters"))
+    return minutes.groupBy(*names, truncate_hour("at").alias("hour")).agg(
+        F.min("at").alias("first_close"), F.count(F.lit(1)).alias("close_minutes"), F.min("meters").alias("closest_meters")
+    )

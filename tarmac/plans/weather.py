@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import MONITORED_AIRPORTS
+from tarmac.functions import MONITORED_AIRPORTS, SEVERITY_RANKS, severity_rank
 from tarmac.operators.dedup import latest_per_key, latest_per_key_with_count
-from tarmac.operators.sequence import DAY, epoch_seconds, with_next
+from tarmac.operators.intervals import within_intervals
+from tarmac.operators.sequence import DAY, HOUR, epoch_seconds, with_next, with_previous, with_running
+from tarmac.session import stored
 
 
 def station_codes(airports=MONITORED_AIRPORTS) -> list[str]:
@@ -46,6 +48,79 @@ def station_category_hours(observations: DataFrame, airports=MONITORED_AIRPORTS)
     )
 
 
+# An observation says nothing about the weather after this many seconds.
+SPELL_GAP = 3 * HOUR
+
+
+def worst_observations(weather: DataFrame) -> DataFrame:
+    """One row per station and observation time with the most severe known category among its copies."""
+    known = weather.filter(F.col("icao_id").isNotNull() & F.col("obs_timestamp").isNotNull())
+    ranked = known.select("icao_id", "obs_timestamp", severity_rank("flight_category").alias("severity"))
+    return ranked.filter("severity is not null").groupBy("icao_id", "obs_timestamp").agg(F.max("severity").alias("severity"))
+
+
+def category_of(severity: Column) -> Column:
+    """The flight category with a severity rank."""
+    names = [F.when(severity == rank, F.lit(name)) for name, rank in SEVERITY_RANKS]
+    return F.coalesce(*names)
+
+
+def weather_spells(observations: DataFrame, max_gap: int = SPELL_GAP) -> DataFrame:
+    """Runs of a station's observations with one severity and gaps of at most ``max_gap`` seconds.
+
+    ``ended`` is ``max_gap`` after the last observation of a spell, or the next
+    observation if that is sooner.
+    """
+    key, at = ["icao_id"], "obs_timestamp"
+    linked = with_next(with_previous(observations, key, at, ["severity"], DAY), key, at, [], DAY)
+    gap = epoch_seconds(at) - epoch_seconds(F.col("prev")[at])
+    goes_on = F.coalesce((gap <= max_gap) & (F.col("prev")["severity"] == F.col("severity")), F.lit(False))
+    labelled = with_running(linked, key, at, F.when(~goes_on, F.col(at)), "max", "started", DAY)
+    last = F.max_by(F.struct(F.col(at).alias("at"), F.col("next")[at].alias("next")), F.col(at))
+    spells = labelled.groupBy("icao_id", "started").agg(F.max("severity").alias("severity"), last.alias("last"))
+    ended = F.least(F.col("last.at") + F.make_dt_interval(secs=F.lit(max_gap)), "last.next")
+    return spells.select("icao_id", "started", ended.alias("ended"), "severity")
+
+
+def weather_spell_impact(weather: DataFrame, flights: DataFrame, airports=MONITORED_AIRPORTS) -> DataFrame:
+    """Arrivals, cancellations and delays during each spell of weather at the monitored ``airports``.
+
+    ``vfr_avg_delay_minutes`` is the airport's mean delay over the arrivals in
+    all its spells of good weather.  Spells without arrivals are listed too.
+    """
+    stations = weather.filter(F.col("icao_id").isin(station_codes(airports)))
+    spells = weather_spells(stored(worst_observations(stations), "observations"))
+    spells = stored(spells.withColumn("airport_iata", F.substring("icao_id", 2, 3)).drop("icao_id"), "spells")
+    arrivals = flights.filter(F.col("arr_iata").isin(list(airports))).select(
+        "arr_iata", "arr_scheduled_utc", "flight_status", "arr_delay_minutes"
+    )
+    during = within_intervals(arrivals, "arr_scheduled_utc", spells, "started", "ended", [("arr_iata", "airport_iata")])
+    counts = during.groupBy(F.col("airport_iata").alias("_airport"), F.col("started").alias("_started")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("flight_status") == "cancelled").alias("cancelled"),
+        F.count_if(F.col("arr_delay_minutes") > 0).alias("delayed"),
+        F.sum("arr_delay_minutes").alias("minutes"),
+        F.count("arr_delay_minutes").alias("timed"),
+    )
+    same = (F.col("airport_iata") == F.col("_airport")) & (F.col("started") == F.col("_started"))
+    found = spells.join(counts, same, "left").fillna(0, ["arrivals", "cancelled", "delayed"])
+    mean = lambda minutes, timed: minutes / F.nullif(timed, F.lit(0))
+    good = F.col("severity") == 1
+    airport = Window.partitionBy("airport_iata")
+    in_good = [F.sum(F.when(good, F.col(c))).over(airport) for c in ("minutes", "timed")]
+    return found.select(
+        "airport_iata",
+        "started",
+        "ended",
+        category_of(F.col("severity")).alias("flight_category"),
+        "arrivals",
+        "cancelled",
+        "delayed",
+        mean(F.col("minutes"), F.col("timed")).alias("avg_delay_minutes"),
+        mean(*in_good).alias("vfr_avg_delay_minutes"),
+    )
+
+
 # Columns of the merged current-plus-older weather layout, in order.
 DRIFTED_WEATHER_COLUMNS = (
     ("icaoId", "string"),

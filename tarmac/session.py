@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,6 +53,13 @@ def work_dir(spark: SparkSession, purpose: str, run_id: str | None = None) -> st
     return f"{checkpoint_root(spark)}/tarmac/{purpose}/{run_id}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back, for steps that read it several times."""
+    folder = work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
     """Settings suggested for large clusters, to pass to ``SparkSession.builder.config``.
 
