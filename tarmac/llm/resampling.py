@@ -200,7 +200,9 @@ def resample_to_target(
         (F.col("n_words") >= least_words).alias("eligible"),
     )
     order = [F.desc("eligible"), F.desc("score"), F.asc("doc_id")]
-    placed = _with_position(scored, Scratch(docs.sparkSession, "resampling"), *order)
+    scratch = Scratch(docs.sparkSession, "resampling")
+    # Finding ranges reads its input twice, which must not mean scanning the texts again.
+    placed = _with_position(scratch.store(scored, "scored"), scratch, *order)
     drawn = placed.filter("eligible").count() * percent // 100
     rank = F.when(F.col("eligible") & (F.col("position") <= drawn), F.col("position"))
     return placed.select("doc_id", "n_features", "weight", "score", rank.alias("rank"))
