@@ -3,6 +3,7 @@
 from tarmac.functions.columns import (
     MONITORED_AIRPORTS,
     SEVERITY_RANKS,
+    category_of,
     epoch_timestamp,
     exact_mean,
     exact_sum,
@@ -22,6 +23,7 @@ from tarmac.functions.columns import (
 __all__ = [
     "MONITORED_AIRPORTS",
     "SEVERITY_RANKS",
+    "category_of",
     "epoch_timestamp",
     "exact_mean",
     "exact_sum",

@@ -94,6 +94,12 @@ def severity_rank(col: Column | str) -> Column:
     return expr.otherwise(F.lit(None).cast("int"))
 
 
+def category_of(severity: Column) -> Column:
+    """The flight category that has a severity rank."""
+    names = [F.when(severity == rank, F.lit(name)) for name, rank in SEVERITY_RANKS]
+    return F.coalesce(*names)
+
+
 def holding_flag(
     on_ground: Column | str = "on_ground",
     baro_altitude: Column | str = "baro_altitude",

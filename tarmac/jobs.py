@@ -34,6 +34,7 @@ from tarmac.sources import payloads as P
 from tarmac.sources import raw as RAW
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
+from tarmac.streaming import alerts as AL
 from tarmac.streaming import jobs as ST
 
 
@@ -447,8 +448,10 @@ def _land(spark: SparkSession, root: str, feed: str, out: str | None) -> DataFra
     accept_repeated_keys(spark)
     base = _out(spark, out, f"land_{feed}")
     payloads = T.feed_payloads(spark, root)
-    counts = RAW.land_payloads(payloads, feed, f"{base}/raw")
-    counts.write.mode("overwrite").parquet(f"{base}/rejected_counts/{feed}")
+    counts, varying = RAW.land_payloads(payloads, feed, f"{base}/raw")
+    run = uuid.uuid4().hex
+    counts.write.parquet(f"{base}/rejected_counts/{feed}/run={run}")
+    varying.write.parquet(f"{base}/varying_fields/{feed}/run={run}")
     schema = P.DECODERS[feed](payloads.limit(0)).schema
     return RAW.read_or_empty(spark, RAW.feed_folder(f"{base}/raw", feed), schema).select(*schema.names)
 
@@ -491,13 +494,13 @@ def _stream_land(spark: SparkSession, root: str, feed: str, out: str | None, pro
         T.table_path(root, "feed_payloads") + "*",
         feed,
         f"{base}/raw/{feed}",
-        f"{base}/rejected_counts",
-        f"{base}/checkpoint",
+        f"{base}/rejected_per_batch/{feed}",
+        f"{base}/checkpoint_{feed}",
         processing_time=processing_time,
     )
     query.awaitTermination()
     schema = P.DECODERS[feed](spark.createDataFrame([], P_SCHEMA)).schema
-    return ST.landed_rows(spark, f"{base}/raw/{feed}", schema).select(*schema.names)
+    return RAW.read_or_empty(spark, f"{base}/raw/{feed}", schema).select(*schema.names)
 
 
 def stream_land_flights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -666,6 +669,18 @@ def stream_holding_alerts(spark: SparkSession, root: str, out: str | None = None
     return ST.alerts_from_sightings(sightings.select(*empty.columns), threshold)
 
 
+def stream_disruption_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One alert per flight first reported cancelled or late, with the weather then at its arrival airport."""
+    pin_utc(spark)
+    folder = _out(spark, out, "stream_disruption_alerts")
+    streams = [
+        ST.raw_stream(spark, T.table_path(root, name) + "*", T.read_table(spark, root, name).schema)
+        for name in ("flight_snapshots", "weather_reports")
+    ]
+    AL.stream_disruption_alerts(spark, *streams, folder).awaitTermination()
+    return AL.alerts(spark, folder)
+
+
 def close_aircraft_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of airborne aircraft that came closer than usual separation, with the hour and the smallest distance."""
     return PO.close_aircraft_pairs(stage_positions(spark, root))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import MONITORED_AIRPORTS, SEVERITY_RANKS, severity_rank
+from tarmac.functions import MONITORED_AIRPORTS, category_of, severity_rank
 from tarmac.operators.dedup import latest_per_key, latest_per_key_with_count
 from tarmac.operators.intervals import within_intervals
 from tarmac.operators.sequence import DAY, HOUR, epoch_seconds, with_next, with_previous, with_running
@@ -59,12 +59,6 @@ def worst_observations(weather: DataFrame) -> DataFrame:
     return ranked.filter("severity is not null").groupBy("icao_id", "obs_timestamp").agg(F.max("severity").alias("severity"))
 
 
-def category_of(severity: Column) -> Column:
-    """The flight category with a severity rank."""
-    names = [F.when(severity == rank, F.lit(name)) for name, rank in SEVERITY_RANKS]
-    return F.coalesce(*names)
-
-
 def weather_spells(observations: DataFrame, max_gap: int = SPELL_GAP) -> DataFrame:
     """Runs of a station's observations with one severity and gaps of at most ``max_gap`` seconds.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.sources.payloads import DECODERS, payload_rejects
+from tarmac.functions import fetch_date
+from tarmac.sources.payloads import DECODERS, payload_rejects, record_fields, type_bits, types_of_bits
+from tarmac.sources.sinks import append_raw
 
 # Sub-folder of a raw root per feed.
 FEED_FOLDERS = {"flights": "flights", "weather": "weather", "positions": "positions"}
@@ -28,15 +30,43 @@ def read_or_empty(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
         raise
 
 
-def land_payloads(payloads: DataFrame, feed: str, raw_root: str) -> DataFrame:
+VARYING_FIELDS = "feed string, field string, types array<string>"
+
+
+def land_payloads(payloads: DataFrame, feed: str, raw_root: str) -> tuple[DataFrame, DataFrame]:
     """Decode one feed's bodies and append the rows below the feed's folder, partitioned by write date.
 
     Returns the per-reason counts of bodies that yielded no rows, so failed
-    polls are reported instead of passing silently.
+    polls are reported instead of passing silently, and the record fields whose
+    JSON type varies.  The types are gathered while the rows are written.
+    """
+    varying = append_records(DECODERS[feed](payloads, complete=True), feed, feed_folder(raw_root, feed))
+    return rejects_by_reason(payloads, feed), varying
+
+
+def append_records(rows: DataFrame, feed: str, folder: str) -> DataFrame:
+    """Append decoded ``rows`` by write date; returns the fields of their records that took several JSON types."""
+    spark, varying = rows.sparkSession, []
+    fields = record_fields(feed)
+    seen = Observation()
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("_rows"), *type_bits(F.col("record"), fields)) if fields else rows
+    append_raw(observed, folder)
+    if fields:
+        types = {field: types_of_bits(seen.get.get(field) or 0) for field in fields}
+        varying = [(feed, field, found) for field, found in types.items() if len(found) > 1]
+    return spark.createDataFrame(varying, VARYING_FIELDS)
+
+
+def not_yet_landed(payloads: DataFrame, folder: str) -> DataFrame:
+    """``payloads`` without those that have rows below ``folder``.
+
+    All rows of a body are written to one file, so it has landed with all of
+    them or not at all.  Only the write dates of these payloads are read.
     """
-    rows = DECODERS[feed](payloads, complete=True)
-    rows.write.mode("append").partitionBy("date").parquet(feed_folder(raw_root, feed))
-    return rejects_by_reason(payloads, feed)
+    days = [r[0] for r in payloads.select(fetch_date("fetched_at")).distinct().collect()]
+    landed = read_or_empty(payloads.sparkSession, folder, T.StructType().add("payload_id", "long").add("date", "date"))
+    landed = landed.filter(F.col("date").isin(days)).select("payload_id").distinct()
+    return payloads.join(landed, "payload_id", "left_anti")
 
 
 def rejects_by_reason(payloads: DataFrame, feed: str) -> DataFrame:

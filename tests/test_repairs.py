@@ -29,6 +29,44 @@ def test_landed_folders_can_be_staged(spark, sf01, tmp_path):
         assert stage(raw.scan_raw(spark, str(tmp_path), feed)).count() > 0
 
 
+def test_batches_and_streams_land_in_one_folder(spark, sf01, tmp_path):
+    out = str(tmp_path)
+    batch = {"flights": jobs.land_flight_boards, "weather": jobs.land_weather_reports, "positions": jobs.land_position_states}
+    stream = {"flights": jobs.stream_land_flights, "weather": jobs.stream_land_weather, "positions": jobs.stream_land_positions}
+    landed = {}
+    for feed in batch:
+        landed[feed] = stream[feed](spark, sf01, out=out).count()
+        assert landed[feed] > 0
+        # A later batch run appends the same bodies once more.
+        assert batch[feed](spark, sf01, out=out).count() == 2 * landed[feed]
+    for feed, stage in (("flights", staging.stage_flights), ("weather", staging.stage_weather), ("positions", staging.stage_positions)):
+        rows = raw.scan_raw(spark, f"{out}/raw", feed)
+        assert stage(rows).count() > 0
+        # A stream that starts over finds all bodies landed.
+        responses = tables.feed_payloads(spark, sf01).filter(F.col("feed") == feed)
+        assert payloads.DECODERS[feed](raw.not_yet_landed(responses, f"{out}/raw/{feed}")).count() == 0
+
+
+def test_fields_of_several_types_are_reported_while_landing(spark, sf01, tmp_path):
+    accept_repeated_keys(spark)
+    responses = tables.feed_payloads(spark, sf01)
+    profile = payloads.payload_type_profile(responses).filter("mixed").collect()
+    for feed in ("flights", "weather"):
+        found = {r.field: r.types for r in raw.land_payloads(responses, feed, str(tmp_path))[1].collect()}
+        known = payloads.record_fields(feed)
+        assert found == {r.field: [t for t in r.types if t != "null"] for r in profile if r.feed == feed and r.field in known}
+        assert found
+
+
+def test_a_string_is_no_aircraft_state(spark):
+    # A made-up response with a string that looks like a state.
+    body = json.dumps({"time": 1, "states": ["[1,2]", ["a1b2c3", "X"], None]})
+    found = payloads.decode_positions(_bodies(spark, [("positions", body), ("positions", '{"states": ["[1]"]}')]))
+    assert [(r.payload_id, r.state_index, r.icao24) for r in found.collect()] == [(0, 1, "a1b2c3")]
+    rejected = payloads.payload_rejects(_bodies(spark, [("positions", body), ("positions", '{"states": ["[1]"]}')]))
+    assert [(r.payload_id, r.reason) for r in rejected.collect()] == [(1, "empty")]
+
+
 def test_strings_and_repeated_keys(spark):
     accept_repeated_keys(spark)
     # Made-up response bodies: a string that looks like an object, and a record with a key twice.
@@ -45,11 +83,18 @@ def test_nothing_rejected(spark, tmp_path):
 
 def test_repeated_publication_writes_elsewhere(spark, sf01, tmp_path):
     out = f"{tmp_path}/warehouse"
-    jobs.publish_marts(spark, sf01, out=out)
-    if not catalog.is_published(spark, "mart_airport_delays"):
-        return
+    # Rows that pass every check; the given tables hold some that do not.
+    clean = {
+        "flight_snapshots": "arr_iata is not null and dep_iata is not null and airline_iata is not null and dep_time_utc is not null",
+        "weather_reports": "fltCat in ('VFR', 'MVFR', 'IFR', 'LIFR') and obsTime is not null",
+        "position_states": "time_position is not null",
+    }
+    for name, condition in clean.items():
+        tables.read_table(spark, sf01, name).filter(condition).write.parquet(f"{tmp_path}/{name}.parquet")
+    publish = lambda: jobs.publish_marts(spark, str(tmp_path), out=out).filter("published").count()
+    assert publish() == 4
     before = set(spark.table("mart_airport_delays").inputFiles())
-    jobs.publish_marts(spark, sf01, out=out)
+    assert publish() == 4
     assert before.isdisjoint(spark.table("mart_airport_delays").inputFiles())
 
 

@@ -11,9 +11,12 @@ from tarmac.plans import refresh as RF
 from tarmac.schemas import PAYLOADS
 from tarmac.sources import catalog
 from tarmac.sources import tables as T
+from tarmac.sources.raw import read_or_empty
+from tarmac.sql import sql_text
+from tarmac.streaming import alerts as AL
 from tarmac.streaming import jobs as ST
-from tests.compare import assert_same_rows, spark_rows
-from tests.conftest import data_root
+from tests.compare import assert_same_rows, duck_rows, spark_rows
+from tests.conftest import data_root, duck
 
 
 def _split_into_inbox(spark, df, inbox, parts, key):
@@ -41,7 +44,7 @@ def test_stream_land_positions_restart_and_replay(spark, tmp_path):
     _drop_last_commit(f"{base}/ckpt")
     ST.stream_land(spark, *args, max_files_per_trigger=2).awaitTermination()
     schema = jobs.land_position_states(spark, root).schema
-    got = ST.landed_rows(spark, f"{base}/raw", schema).select(*schema.names)
+    got = read_or_empty(spark, f"{base}/raw", schema).select(*schema.names)
     assert_same_rows(spark_rows(got), spark_rows(jobs.land_position_states(spark, root)))
 
 
@@ -127,5 +130,31 @@ def test_continuous_landing_starts_and_lands(spark, tmp_path):
     finally:
         query.stop()
     schema = jobs.land_position_states(spark, root).schema
-    got = ST.landed_rows(spark, str(tmp_path / "live/raw/positions"), schema).select(*schema.names)
+    got = read_or_empty(spark, str(tmp_path / "live/raw/positions"), schema).select(*schema.names)
     assert_same_rows(spark_rows(got), spark_rows(jobs.land_position_states(spark, root)))
+
+
+def test_disruption_alerts_in_any_order_with_restarts(spark, tmp_path):
+    root = f"{data_root()}/odd"
+    tables = {name: T.read_table(spark, root, name) for name in ("flight_snapshots", "weather_reports")}
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "alerts")
+    # Polls arrive in a mixed order, so that first reports of many disruptions come after later ones.
+    order = {"flight_snapshots": "xxhash64(_fetched_at) % 2 = 0", "weather_reports": "date < '2025-02-15'"}
+
+    def run():
+        streams = [ST.raw_stream(spark, f"{inbox}/{name}/*/*/*.parquet", df.schema, 1) for name, df in tables.items()]
+        AL.stream_disruption_alerts(spark, *streams, folder).awaitTermination()
+        return spark_rows(AL.alerts(spark, folder))
+
+    for name, df in tables.items():
+        _split_into_inbox(spark, df.filter(order[name]), f"{inbox}/{name}/first", 2, "_fetched_at")
+    early = run()
+    for name, df in tables.items():
+        _split_into_inbox(spark, df.filter(f"not {order[name]}"), f"{inbox}/{name}/second", 2, "_fetched_at")
+    _drop_last_commit(f"{folder}/checkpoint")
+    final = run()
+    assert_same_rows(final, duck_rows(duck(root), sql_text("stream_disruption_alerts")))
+    # Alerts were raised while rows were missing, and some of them have been corrected since.
+    assert early and set(early) - set(final)
+    log = spark.read.parquet(f"{folder}/alerts")
+    assert log.count() == log.distinct().count() and log.select(ST.BATCH).distinct().count() > 1
