@@ -34,6 +34,7 @@ from tarmac.sources import payloads as P
 from tarmac.sources import raw as RAW
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
+from tarmac.sources.catalog import scan_published
 from tarmac.streaming import alerts as AL
 from tarmac.streaming import jobs as ST
 
@@ -289,6 +290,12 @@ def _staged_keyed(spark: SparkSession, root: str) -> DataFrame:
     return S.stage_flights(T.flight_snapshots(spark, root), keep_key_text=True)
 
 
+def board_delay_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the delay shown on boards, by hours before arrival, foretold the delay that a flight finally had."""
+    pin_utc(spark)
+    return FL.board_delay_accuracy(T.flight_snapshots(spark, root))
+
+
 def airport_daily_flight_stats(spark: SparkSession, root: str) -> DataFrame:
     """Delay and cancellation statistics per arrival airport and day, each flight once."""
     return FL.airport_daily_flight_stats(stage_flights(spark, root))
@@ -532,6 +539,33 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return counts
 
 
+def refresh_from_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From response bodies to figures per airport: land, stage, build, check, publish, and read what was published.
+
+    Below ``out`` lie the raw folders, the rejected bodies with their reasons,
+    the fields whose JSON type varies, and the marts.  Without rows the run
+    failed a check, and published tables are as they were.
+    """
+    pin_utc(spark)
+    accept_repeated_keys(spark)
+    base = _out(spark, out, "refresh_from_responses")
+    run = uuid.uuid4().hex
+    responses = T.feed_payloads(spark, root)
+    RAW.write_rejects(responses, f"{base}/quarantine/run={run}")
+    raw = []
+    for feed, decode in P.DECODERS.items():
+        _, varying = RAW.land_payloads(responses, feed, f"{base}/raw")
+        varying.write.parquet(f"{base}/varying_fields/{feed}/run={run}")
+        schema = decode(responses.limit(0), complete=True).schema
+        raw.append(RAW.read_or_empty(spark, RAW.feed_folder(f"{base}/raw", feed), schema))
+    gate, _ = RF.refresh(spark, *raw, f"{base}/warehouse", "responses", ties=["payload_id", "record_index"])
+    marts = ("mart_flight_details", "mart_weather_impact", "mart_airport_congestion")
+    if gate.first()["published"]:
+        return R.airport_figures(*[scan_published(spark, name) for name in marts])
+    empty = RF.build_models(*[stage(df.limit(0)) for stage, df in zip((S.stage_flights, S.stage_weather, S.stage_positions), raw)])
+    return R.airport_figures(*[empty[name] for name in marts]).limit(0)
+
+
 def hourly_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """After each landed flight batch: rebuild, check and publish; returns the last run's checks."""
     pin_utc(spark)

@@ -10,6 +10,7 @@ from tarmac.operators.asof import asof_latest
 from tarmac.operators.graph import connected_components
 from tarmac.operators.sequence import DAY, HOUR, epoch_seconds, with_previous, with_running
 from tarmac.plans.staging import FLIGHT_KEY
+from tarmac.session import stored
 
 # ---------------------------------------------------------------- scoping and raw checks
 
@@ -447,3 +448,43 @@ def delay_propagation(flights: DataFrame, matches: DataFrame) -> DataFrame:
         "dep_delay_minutes",
         (gap / F.lit(60.0)).alias("turnaround_minutes"),
     )
+
+
+def board_delay_accuracy(raw_flights: DataFrame) -> DataFrame:
+    """Errors of the delays shown on flight boards, per arrival airport and whole hours before arrival.
+
+    A flight's newest rows give the delay it finally had; only flights that
+    landed count.  Every earlier fetch before the scheduled arrival that showed
+    a delay is compared with it.
+    """
+    flight = ["flight_iata", "dep_time_utc"]
+    polls = raw_flights.dropna(subset=flight).groupBy(*flight, "_fetched_at").agg(
+        F.max("delayed").alias("shown"),
+        F.max("arr_delayed").alias("final"),
+        F.min("arr_iata").alias("arr_iata"),
+        F.min("arr_time_utc").alias("arr_time_utc"),
+        F.max(F.col("status") == "landed").alias("landed"),
+    )
+    polls = stored(polls, "board_polls")
+    newest = F.max_by(F.struct(F.col("_fetched_at").alias("newest"), "final", "arr_iata", "arr_time_utc", "landed"), "_fetched_at")
+    outcome = polls.groupBy(*flight).agg(newest.alias("o")).select(*flight, "o.*")
+    outcome = outcome.filter("landed and final is not null and arr_time_utc is not null")
+    fetched, arrival = parse_timestamp("_fetched_at"), parse_timestamp("arr_time_utc")
+    shown = (
+        polls.select(*flight, "_fetched_at", "shown")
+        .filter(F.col("shown").isNotNull())
+        .join(outcome, flight)
+        .filter((F.col("_fetched_at") < F.col("newest")) & (fetched < arrival))
+        .withColumns({"lead_hours": F.timestamp_diff("HOUR", fetched, arrival).cast("int"), "error": F.col("shown") - F.col("final")})
+    )
+    group = ["arr_iata", "lead_hours"]
+    by_flight = shown.groupBy(*group, *flight).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("error").alias("error"), F.sum(F.abs("error")).alias("absolute")
+    )
+    total = F.sum("n")
+    return by_flight.groupBy(*group).agg(
+        total.alias("shown"),
+        F.count(F.lit(1)).alias("flights"),
+        (F.sum("error") / total).alias("mean_error_minutes"),
+        (F.sum("absolute") / total).alias("mean_absolute_error_minutes"),
+    )

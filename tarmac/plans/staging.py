@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ _FLIGHT_INPUTS = (
 FLIGHT_KEY = ("flight_iata", "dep_time_utc")
 
 
-def latest_flight_snapshots(raw_flights: DataFrame) -> DataFrame:
+def latest_flight_snapshots(raw_flights: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Newest raw snapshot per (flight_iata, dep_time_utc) by ``_fetched_at`` text; NULL ids dropped.
 
-    NULL departure times of one flight form one group.  Only the columns the
+    Of equally new snapshots the greatest by the columns ``ties`` stays.  NULL departure times of one flight form one group.  Only the columns the
     staged model uses travel through the shuffle.
     """
-    raw = raw_flights.select(*_FLIGHT_INPUTS).filter(F.col("flight_iata").isNotNull())
-    return latest_per_key(raw, FLIGHT_KEY, ["_fetched_at"])
+    raw = raw_flights.select(*_FLIGHT_INPUTS, *ties).filter(F.col("flight_iata").isNotNull())
+    return latest_per_key(raw, FLIGHT_KEY, ["_fetched_at", *ties]).drop(*ties)
 
 
 def type_flights(latest: DataFrame, keep_key_text: bool = False) -> DataFrame:
@@ -67,13 +69,13 @@ def type_flights(latest: DataFrame, keep_key_text: bool = False) -> DataFrame:
     )
 
 
-def stage_flights(raw_flights: DataFrame, keep_key_text: bool = False) -> DataFrame:
+def stage_flights(raw_flights: DataFrame, keep_key_text: bool = False, ties: Sequence[str] = ()) -> DataFrame:
     """One row per flight and departure time, the newest snapshot, typed.
 
     Times read as timestamps strictly: a time text that is not a timestamp
     fails the job.  Delays and duration round halves to even.
     """
-    return type_flights(latest_flight_snapshots(raw_flights), keep_key_text)
+    return type_flights(latest_flight_snapshots(raw_flights, ties), keep_key_text)
 
 
 def stage_weather(raw_weather: DataFrame) -> DataFrame:
