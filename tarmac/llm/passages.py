@@ -26,6 +26,8 @@ from tarmac.llm.scratch import Scratch
 from tarmac.llm.words import Texts, WordHasher, blocks, frees_memory, text_key
 
 WINDOW_WORDS = 50
+# Share of all candidate rows from which on a single hash is joined without moving its rows.
+HOT_SHARE = 1e-4
 
 
 def level_lengths(window: int, first: int) -> list[int]:
@@ -129,6 +131,24 @@ def _cut(window: int, keep_layout: bool):
     return run
 
 
+def _with_first_owner(found: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Rows of ``found`` whose ``hash`` several documents have, with the smallest ``doc_id`` of these.
+
+    A passage that very many documents share would bring all their rows to one
+    task.  The few hashes that have more than a ``HOT_SHARE`` of all rows are
+    broadcast instead, and their rows stay where they are.
+    """
+    owners = found.groupBy("hash").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count(F.lit(1)).alias("n")
+    )
+    owners = scratch.store(owners.filter("first_doc < last_doc").drop("last_doc"), name)
+    is_hot = F.col("n") > HOT_SHARE * found.count()
+    # At most 1 / HOT_SHARE hashes.
+    hot = F.broadcast(owners.filter(is_hot).drop("n"))
+    usual = found.join(hot.select("hash"), "hash", "left_anti").join(owners.filter(~is_hot).drop("n"), "hash")
+    return usual.unionByName(found.join(hot, "hash"))
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW_WORDS, first_length: int | None = None, keep_layout: bool = False
 ) -> DataFrame:
@@ -157,12 +177,7 @@ def remove_repeated_passages(
         )
         last = lengths[level] == window
         found = scratch.store(found if last else found.drop("place"), f"level_{level}")
-        owners = (
-            found.groupBy("hash")
-            .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-            .filter("first_doc < last_doc")
-        )
-        repeated = found.join(owners, "hash")
+        repeated = _with_first_owner(found, scratch, f"owners_{level}")
         if last:
             places = repeated.filter("doc_id > first_doc").groupBy(*key).agg(F.collect_list("place").alias("_places"))
             break

@@ -11,7 +11,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tarmac.llm import divergence, licenses, resampling
+from tarmac.llm import divergence, licenses, passages, resampling
+from tarmac.llm.scratch import Scratch
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -158,3 +159,15 @@ def test_tables_without_rows(spark):
     assert resampling.resample_to_target(empty, empty).count() == 0
     assert licenses.scan_licenses(empty, licenses.index_notices(empty)).count() == 0
     assert divergence.source_divergence(empty).count() == 0
+
+
+def test_a_passage_that_most_documents_share_moves_no_rows(spark):
+    """Only rows of rare passages are shuffled to the list of owners."""
+    hot = [(doc, 7, 0) for doc in range(30_000)]
+    rare = [(doc, 100 + doc // 2, 0) for doc in range(20_000)] + [(doc, -doc, 0) for doc in range(1, 100)]
+    found = spark.createDataFrame(hot + rare, "doc_id long, hash long, place int")
+    joined = passages._with_first_owner(found, Scratch(spark, "test"), "owners")
+    got = Counter((r.doc_id, r.hash, r.first_doc) for r in joined.collect())
+    assert got == Counter([(d, 7, 0) for d, *_ in hot] + [(d, h, d // 2 * 2) for d, h, _ in rare if h > 0])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
