@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import holding_flag
 from tarmac.operators.asof import asof_latest
 from tarmac.plans import flights as FL
+from tarmac.plans import history as HI
 from tarmac.plans import learning as LR
 from tarmac.plans import marts as M
 from tarmac.plans import pair_reports as PR
@@ -296,6 +297,13 @@ def board_delay_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return FL.board_delay_accuracy(T.flight_snapshots(spark, root))
 
 
+def delay_figures_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep each write date's airport delay figures as a version below ``out``; returns what each version changed."""
+    pin_utc(spark)
+    log = HI.figures_log(spark, _out(spark, out, "delay_figures"))
+    return HI.keep_delay_figures(log, T.flight_snapshots(spark, root))
+
+
 def airport_daily_flight_stats(spark: SparkSession, root: str) -> DataFrame:
     """Delay and cancellation statistics per arrival airport and day, each flight once."""
     return FL.airport_daily_flight_stats(stage_flights(spark, root))
