@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import holding_flag
 from tarmac.operators.asof import asof_latest
+from tarmac.plans import connections as CN
+from tarmac.plans import drivers as DR
+from tarmac.plans import facts as FA
 from tarmac.plans import flights as FL
 from tarmac.plans import history as HI
 from tarmac.plans import learning as LR
@@ -734,9 +737,26 @@ def flight_link_components(spark: SparkSession, root: str) -> DataFrame:
     return FL.flight_link_components(flights, FL.match_tracks_to_flights(flights, stage_positions(spark, root)))
 
 
+def flight_facts(spark: SparkSession, root: str) -> DataFrame:
+    """One record per operating flight: schedule, delays, weather at both ends, the aircraft that flew it and its landing."""
+    flights, positions = _staged_keyed(spark, root), stage_positions(spark, root)
+    landings = PO.detected_landings(M.geofence_positions(positions))
+    return FA.flight_facts(flights, stage_weather(spark, root), FL.match_tracks_to_flights(flights, positions), landings)
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """How often delays break connections at monitored airports, by layover."""
+    return CN.missed_connections(stage_flights(spark, root))
+
+
 # ---------------------------------------------------------------- learned models
 
 
+def delay_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of arrival delay that go with the airline, each airport, the hour and the weather, the others being equal."""
+    return DR.delay_drivers(FA.flights_with_conditions(_staged_keyed(spark, root), stage_weather(spark, root)))
+
+
 def _asof_model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Staged flights (with airline and departure airport) and their as-of arrival weather."""
     flights = _staged_keyed(spark, root).withColumn("_station", F.concat(F.lit("K"), F.col("arr_iata")))

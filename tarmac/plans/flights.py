@@ -180,8 +180,8 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
     )
 
 
-def operating_flights(flights: DataFrame) -> DataFrame:
-    """Operating flights (no codeshare partner) with the number of marketing copies of each."""
+def with_codeshares(flights: DataFrame) -> DataFrame:
+    """Operating flights (no codeshare partner), all columns, with the number of marketing copies of each."""
     copies = (
         flights.filter(F.col("cs_flight_iata").isNotNull())
         .groupBy(F.col("cs_flight_iata").alias("_op"), F.col("dep_scheduled_utc").alias("_dep"))
@@ -189,14 +189,13 @@ def operating_flights(flights: DataFrame) -> DataFrame:
     )
     ops = flights.filter(F.col("cs_flight_iata").isNull())
     cond = (ops["flight_iata"] == copies["_op"]) & ops["dep_scheduled_utc"].eqNullSafe(copies["_dep"])
-    return ops.join(copies, cond, "left").select(
-        "flight_iata",
-        "dep_scheduled_utc",
-        "airline_iata",
-        "arr_iata",
-        "arr_delay_minutes",
-        "flight_status",
-        F.coalesce(F.col("_copies"), F.lit(0)).cast("long").alias("codeshares"),
+    return ops.join(copies, cond, "left").select(*flights.columns, F.coalesce("_copies", F.lit(0)).cast("long").alias("codeshares"))
+
+
+def operating_flights(flights: DataFrame) -> DataFrame:
+    """The main columns of operating flights with the number of their marketing copies."""
+    return with_codeshares(flights).select(
+        "flight_iata", "dep_scheduled_utc", "airline_iata", "arr_iata", "arr_delay_minutes", "flight_status", "codeshares"
     )
 
 
