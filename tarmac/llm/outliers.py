@@ -165,9 +165,7 @@ class _Groups:
     def refine(self, estimates: DataFrame, name: str) -> DataFrame:
         """Estimate again from the closest ``CORE_SHARE`` of each group; ``before`` is the former ``det``."""
         near = self.attach(estimates, "inner").withColumn("d", self.distance())
-        limits = self.scratch.store(
-            near.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")), f"limits_{name}"
-        )
+        limits = near.groupBy("group", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("limit"))
         core = self.attach(estimates.join(F.broadcast(limits) if self.small else limits, ["group", "start"]), "inner")
         core = core.filter(self.distance() <= F.col("limit"))
         return self.scratch.store(self.factored(self.moments(core, F.first("det").alias("before"))), name)
