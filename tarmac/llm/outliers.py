@@ -6,8 +6,8 @@ same language and source.  Every group has a location of its own.  Its scatter
 comes from a minimum-covariance-determinant estimate: the half of its documents
 that lies closest is used to estimate again until that half settles, so that up
 to nearly half of a group may be junk of one kind.  This starts from medians and
-from either side of each median, and the result with the smallest determinant
-counts.
+from either side of each median; after two steps the two starts with the
+smallest determinants go on, and the smallest one at the end counts.
 The fewer documents a group has, the more its estimate leans on the scatter of
 its language, estimated in the same way from how all documents of the language
 differ from the medians of their groups.  Documents whose Mahalanobis distance from their group is
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.scratch import Scratch
@@ -32,6 +32,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Share of each group that its estimate rests on, and the fall of the determinant's logarithm that calls for another step.
 CORE_SHARE, LEAST_FALL = 0.5, 0.001
+# Every start is refined this often; then this many of a group's starts go on until they settle.
+FIRST_STEPS, BEST_STARTS = 2, 2
 # The language's scatter counts like this many documents of a group.
 LANGUAGE_DOCUMENTS = 40
 # Deviations below these count as these, so that statistics that hardly vary do not reject slight changes.
@@ -170,13 +172,22 @@ class _Groups:
         core = core.filter(self.distance() <= F.col("limit"))
         return self.scratch.store(self.factored(self.moments(core, F.first("det").alias("before"))), name)
 
+    def promising(self, refined: DataFrame) -> DataFrame:
+        """The ``BEST_STARTS`` estimates of each group with the smallest determinants."""
+        rank = F.row_number().over(Window.partitionBy("group").orderBy("det", "start"))
+        return refined.withColumn("rank", rank).filter(F.col("rank") <= BEST_STARTS).drop("rank")
+
     def settled(self) -> DataFrame:
-        """For each group the estimate with the smallest determinant, after refining all starts until theirs stop falling.
+        """For each group the estimate with the smallest determinant, after refining its best starts until theirs stop falling.
 
         The least deviations keep determinants from falling for ever.
         """
-        found, falling = [], self.starts()
-        while not found or not falling.isEmpty():
+        refined = self.starts()
+        for step in range(FIRST_STEPS):
+            refined = self.refine(refined.drop("before"), f"first_{step}")
+        falling = self.scratch.store(self.promising(refined).drop("before"), "promising")
+        found = [falling]
+        while not falling.isEmpty():
             refined = self.refine(falling, f"refined_{len(found)}")
             found.append(refined.drop("before"))
             falling = refined.filter(F.col("before") - F.col("det") > LEAST_FALL).drop("before")
