@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import holding_flag
 from tarmac.operators.asof import asof_latest
+from tarmac.plans import addresses as AD
 from tarmac.plans import connections as CN
 from tarmac.plans import drivers as DR
 from tarmac.plans import facts as FA
@@ -731,6 +732,11 @@ def close_aircraft_pairs(spark: SparkSession, root: str) -> DataFrame:
     return PO.close_aircraft_pairs(stage_positions(spark, root))
 
 
+def untangle_shared_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The aircraft behind each transponder address, told apart by where they can have flown."""
+    return AD.untangle_shared_addresses(stage_positions(spark, root))
+
+
 def flight_link_components(spark: SparkSession, root: str) -> DataFrame:
     """Flights grouped into components linked by codeshare or by the aircraft seen flying them."""
     flights = stage_flights(spark, root)

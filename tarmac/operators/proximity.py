@@ -11,7 +11,7 @@ over the cluster and nothing is left out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,10 @@ def _cell(value: Column, reach: float) -> Column:
     return F.floor(value / F.lit(float(CELL_REACHES * reach)))
 
 
-def near_pairs(rows: DataFrame, reach: Mapping[str, float], first: Column, part_rows: int = PART_ROWS) -> DataFrame:
-    """Pairs of ``rows``, as structs ``a`` and ``b``, that differ by at most ``reach`` in each of its columns.
+def near_pairs(
+    rows: DataFrame, reach: Mapping[str, float], first: Column, part_rows: int = PART_ROWS, same: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of ``rows``, as structs ``a`` and ``b``, that differ by at most ``reach`` in each of its columns and agree in those of ``same``.
 
     ``first`` is a condition over ``a`` and ``b`` that holds for one order of
     a pair only, such as ``a.id < b.id``.  ``rows`` is read more than once, so
@@ -43,18 +45,20 @@ def near_pairs(rows: DataFrame, reach: Mapping[str, float], first: Column, part_
         # Slightly more than the reach, so that rounding never separates a pair.
         up = _cell(value + F.lit(reach[name] * (1 + 1e-9)), reach[name])
         placed = placed.withColumn(cell, F.explode(F.sequence(_cell(value, reach[name]), up)))
+    placed = placed.withColumns({f"_same_{name}": F.col(f"row.{name}") for name in same})
+    place = [*cells, *[f"_same_{name}" for name in same]]
 
-    crowded = placed.groupBy(*cells).count().filter(F.col("count") > part_rows)
-    parts = crowded.select(*[F.col(c).alias(f"_of{c}") for c in cells], F.ceil(F.col("count") / part_rows).alias("_parts"))
-    placed = skew_safe_join(placed, parts, [(c, f"_of{c}") for c in cells], "left")
+    crowded = placed.groupBy(*place).count().filter(F.col("count") > part_rows)
+    parts = crowded.select(*[F.col(c).alias(f"_of{c}") for c in place], F.ceil(F.col("count") / part_rows).alias("_parts"))
+    placed = skew_safe_join(placed, parts, [(c, f"_of{c}") for c in place], "left")
     parts = F.coalesce("_parts", F.lit(1))
-    placed = placed.select("row", *cells, F.pmod(F.xxhash64("row"), parts).alias("_part"), F.sequence(F.lit(0), parts - 1).alias("_others"))
+    placed = placed.select("row", *place, F.pmod(F.xxhash64("row"), parts).alias("_part"), F.sequence(F.lit(0), parts - 1).alias("_others"))
 
-    a = placed.select(F.col("row").alias("a"), *cells, F.col("_part").alias("_i"), F.explode("_others").alias("_j"))
-    b = placed.select(F.col("row").alias("b"), *cells, F.explode("_others").alias("_i"), F.col("_part").alias("_j"))
+    a = placed.select(F.col("row").alias("a"), *place, F.col("_part").alias("_i"), F.explode("_others").alias("_j"))
+    b = placed.select(F.col("row").alias("b"), *place, F.explode("_others").alias("_i"), F.col("_part").alias("_j"))
     near = [
         (F.abs(F.col(f"a.{name}") - F.col(f"b.{name}")) <= F.lit(reach[name]))
         & (F.col(cell) == _cell(F.greatest(f"a.{name}", f"b.{name}"), reach[name]))
         for name, cell in zip(reach, cells)
     ]
-    return a.join(b, [*cells, "_i", "_j"]).filter(reduce(lambda x, y: x & y, near, first)).select("a", "b")
+    return a.join(b, [*place, "_i", "_j"]).filter(reduce(lambda x, y: x & y, near, first)).select("a", "b")
