@@ -1,10 +1,13 @@
 """Ordered lists of flight-weather pairs: right order and rows, without moving the pairs."""
 
 from __future__ import annotations
+
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac import jobs
 from tarmac.plans import marts as M
+from tarmac.plans import reports as R
 
 
 def _rows(df):
@@ -23,6 +26,19 @@ def test_pairs_come_in_order_without_being_moved(spark, odd):
     assert "rangepartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name, columns", [
+    ("report_weather_impact", ("flight_date", "weather_severity_rank")),
+])
+def test_reports_come_in_order_without_moving_pairs(spark, odd, name, columns):
+    report = getattr(jobs, name)(spark, odd)
+    keys = [_key(r, columns) for r in report.collect()]
+    assert keys == sorted(keys, reverse=True)
+    mart = jobs.build_mart_flight_details if name == "report_flight_details" else jobs.build_mart_weather_impact
+    assert _rows(report) == _rows(getattr(R, name)(mart(spark, odd)))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "Sort [" not in plan
+
+
 def test_written_mart_keeps_order_and_rows(spark, odd, tmp_path):
     written = jobs.mart_weather_impact(spark, odd, str(tmp_path))
     assert _rows(written) == _rows(jobs.build_mart_weather_impact(spark, odd))
