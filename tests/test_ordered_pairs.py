@@ -27,6 +27,7 @@ def test_pairs_come_in_order_without_being_moved(spark, odd):
 
 
 @pytest.mark.parametrize("name, columns", [
+    ("report_flight_details", ("flight_date", "arr_delay_minutes")),
     ("report_weather_impact", ("flight_date", "weather_severity_rank")),
 ])
 def test_reports_come_in_order_without_moving_pairs(spark, odd, name, columns):
