@@ -5,8 +5,9 @@ and, where its reach crosses the border, into the next cell up.  Two rows
 within reach of each other then always meet in the cell of the larger value,
 and only that cell reports them.  Cells several times as wide as the reach
 keep the copies few.  A cell that holds many rows is split into parts, and
-every two parts are compared in a task of their own, so crowded places spread
-over the cluster and nothing is left out.
+every two parts are compared in a block of their own, so crowded places spread
+over the cluster and nothing is left out.  Both sides of the comparison are the
+same rows, dealt out by cell and block once.
 """
 
 from __future__ import annotations
@@ -54,11 +55,14 @@ def near_pairs(
     parts = F.coalesce("_parts", F.lit(1))
     placed = placed.select("row", *place, F.pmod(F.xxhash64("row"), parts).alias("_part"), F.sequence(F.lit(0), parts - 1).alias("_others"))
 
-    a = placed.select(F.col("row").alias("a"), *place, F.col("_part").alias("_i"), F.explode("_others").alias("_j"))
-    b = placed.select(F.col("row").alias("b"), *place, F.explode("_others").alias("_i"), F.col("_part").alias("_j"))
+    block = [F.least("_part", "_other").alias("_i"), F.greatest("_part", "_other").alias("_j")]
+    dealt = placed.withColumn("_other", F.explode("_others")).select("row", *place, "_part", *block).repartition(*place, "_i", "_j")
+    a = dealt.withColumnsRenamed({"row": "a", "_part": "_part_a"})
+    b = dealt.withColumnsRenamed({"row": "b", "_part": "_part_b"})
+    own_block = (F.least("_part_a", "_part_b") == F.col("_i")) & (F.greatest("_part_a", "_part_b") == F.col("_j"))
     near = [
         (F.abs(F.col(f"a.{name}") - F.col(f"b.{name}")) <= F.lit(reach[name]))
         & (F.col(cell) == _cell(F.greatest(f"a.{name}", f"b.{name}"), reach[name]))
         for name, cell in zip(reach, cells)
     ]
-    return a.join(b, [*place, "_i", "_j"]).filter(reduce(lambda x, y: x & y, near, first)).select("a", "b")
+    return a.join(b, [*place, "_i", "_j"]).filter(reduce(lambda x, y: x & y, near, first & own_block)).select("a", "b")

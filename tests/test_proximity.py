@@ -27,6 +27,13 @@ def test_near_pairs_in_crowded_cells(spark, part_rows):
     assert sorted((r.a.id, r.b.id) for r in found.collect()) == want
 
 
+def test_near_pairs_deal_out_their_rows_once(spark, tmp_path):
+    spark.range(500).selectExpr("id", "id / 10.0D as x").write.parquet(str(tmp_path / "rows"))
+    found = near_pairs(spark.read.parquet(str(tmp_path / "rows")), {"x": 0.15}, F.col("a.id") < F.col("b.id"))
+    assert len(found.collect()) == 499
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_close_aircraft(spark):
     rng = random.Random(2)
     places = [(40.0, -74.0), (89.99, 10.0), (0.0, 180.0), (0.0, -180.0)]
