@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.asof import asof_latest
 from tarmac.operators.dedup import latest_per_key
 from tarmac.operators.graph import connected_components
-from tarmac.operators.joins import attach_group_counts, skew_safe_join
+from tarmac.operators.joins import attach_group_counts, salt_hot_keys, skew_safe_join
 from tarmac.operators.merge import merge_latest, read_merged
 from tarmac.operators.sequence import gap_runs, with_next, with_previous, with_running
 
@@ -83,6 +83,21 @@ def test_salted_join_equals_plain_join(spark):
     assert all(r.n == sizes[r.k] for r in counted)
 
 
+def test_only_hot_keys_are_replicated(spark):
+    large = spark.createDataFrame([(i, "A" if i % 3 else None if i % 2 else f"k{i}") for i in range(300)], "id int, k string")
+    small = spark.createDataFrame([("A", 1), ("A", 2), ("k6", 3), (None, 4)], "k2 string, w int")
+    _, replicated = salt_hot_keys(large, small, [("k", "k2")], ["id"], salts=7, rows_per_salt=40)
+    assert {(r.w, r["count"]) for r in replicated.groupBy("w").count().collect()} == {(1, 5), (2, 5), (3, 1), (4, 2)}
+    for null_safe in (False, True):
+        same = large.k.eqNullSafe(small.k2) if null_safe else large.k == small.k2
+        for how in ("left", "inner"):
+            salted = skew_safe_join(
+                large, small, [("k", "k2")], how, ["id"], 7, max_broadcast_rows=0, null_safe=null_safe, rows_per_salt=40
+            )
+            plain = large.join(small, same, how).select("id", "w").collect()
+            assert sorted(map(tuple, salted.select("id", "w").collect()), key=repr) == sorted(map(tuple, plain), key=repr)
+
+
 def test_asof_latest_brute_force(spark):
     rng = random.Random(11)
     obs = [("S1", BASE + dt.timedelta(minutes=rng.randrange(0, 600)), i) for i in range(40)]
