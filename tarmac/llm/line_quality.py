@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.sampling import bounded_sample, held_out
+from tarmac.llm.sampling import bounded_sample, draw, held_out
 from tarmac.llm.words import Texts, WordHasher, blocks, frees_memory
 
 # Byte classes whose shares describe a line.
@@ -192,8 +192,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, size: int = TRAINING_T
     labelled document.
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)).groupBy("doc_id")
-    rows = docs.select("doc_id", "text").join(known.agg(F.max("quality").alias("quality")), "doc_id")
-    sample = bounded_sample(rows, size, "doc_id", "text").collect()
+    texts = docs.select("doc_id", "text", draw("doc_id", "text").alias("drawn"))
+    rows = texts.join(known.agg(F.max("quality").alias("quality")), "doc_id")
+    sample = bounded_sample(rows, size, "doc_id", "text", drawn="drawn").collect()
     return train_line_model([(r.text or "").encode() for r in sample], [r.quality for r in sample]) if sample else None
 
 

@@ -16,7 +16,7 @@ from tarmac.llm import bpe, chat, jobs, language, line_quality, mixing, outliers
 from tarmac.llm import near_duplicates as near_duplicates_module
 from tarmac.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tarmac.llm.passages import level_lengths, remove_repeated_passages
-from tarmac.llm.sampling import bounded_sample
+from tarmac.llm.sampling import bounded_sample, draw
 from tarmac.llm.scratch import Scratch
 from tests.conftest import data_root
 
@@ -382,3 +382,18 @@ def test_empty_tables(spark, empty):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), jobs.URL_RULES).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.most_similar(vectors, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_labelled_sample_is_counted_without_moving_texts(spark, monkeypatch):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('made up text ', id) as text")
+    labels = spark.range(0, 4000, 2).selectExpr("id as doc_id", "cast(id % 4 / 2 as int) as quality")
+    rows = docs.withColumn("drawn", draw("doc_id", "text")).join(labels.hint("merge"), "doc_id")
+    want = bounded_sample(docs.join(labels, "doc_id"), 100, "doc_id", "text").collect()
+    got = bounded_sample(rows, 100, "doc_id", "text", drawn="drawn").drop("drawn").collect()
+    assert got == want
+    seen = []
+    monkeypatch.setattr(line_quality, "bounded_sample", lambda rows, *a, **k: seen.append((rows, k)) or bounded_sample(rows, *a, **k))
+    line_quality.fit_quality_model(docs, labels, 50)
+    counted, drawn = seen[0][0], seen[0][1]["drawn"]
+    joined = counted.agg(F.max(drawn))._jdf.queryExecution().optimizedPlan().toString().split("Join")[1]
+    assert "xxhash64" in joined and "AS text#" not in joined
