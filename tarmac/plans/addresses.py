@@ -8,8 +8,16 @@ of further sightings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.operators.graph import connected_components
 from tarmac.operators.proximity import near_pairs
@@ -17,19 +25,104 @@ from tarmac.operators.sequence import HOUR, epoch_seconds, with_running
 from tarmac.plans.positions import EARTH_RADIUS, surface_distance
 from tarmac.session import stored
 
+# Executors get these functions with the job, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_SECONDS, SLACK_METERS, METERS_PER_SECOND = 180, 1_000.0, 300.0
 # Aircraft seen less often may be stray positions, and do not make an address shared.
 MIN_SIGHTINGS = 5
 
+# Most seconds between linked sightings, and how far apart they may be: metres, and metres for each second.
+Limits = tuple[float, float, float]
+
+
+def _merged(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``groups`` with each group of ``a`` joined to that of ``b``; a group is named by its first row."""
+    root = np.arange(len(groups))
+    while len(a):
+        root[np.maximum(a, b)] = np.minimum(a, b)
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root[groups]
 
-def _with_runs(sightings: DataFrame, linked: Column) -> DataFrame:
-    """Add ``run``, which numbers the stretches of an address and hour whose sightings are each linked to the one before (``before``)."""
-    by_time = Window.partitionBy("icao24", "hour").orderBy("at", "latitude", "longitude")
-    hours = sightings.withColumn("hour", F.floor(F.col("seconds") / HOUR))
-    placed = hours.withColumn("before", F.lag(F.struct("seconds", "latitude", "longitude")).over(by_time))
-    starts = F.when(linked, 0).otherwise(1)
-    number = F.sum("starts").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return placed.withColumn("starts", starts).withColumn("run", F.struct("icao24", "hour", number.alias("number"))).drop("before", "starts", "hour")
+
+def _linked_rows(first: np.ndarray, seconds: np.ndarray, latitude: np.ndarray, longitude: np.ndarray, limits: Limits) -> np.ndarray:
+    """For each row, the first of the rows it is linked to, directly or through others.
+
+    Rows come by time within stretches, of which ``first`` names the first
+    row.  Each is compared with the one before, then with the second before,
+    and so on; rows known to belong together are not compared again.
+    """
+    max_seconds, slack_meters, meters_per_second = limits
+    lat, lon = np.radians(latitude), np.radians(longitude)
+
+    def linked(i: np.ndarray, back: int) -> np.ndarray:
+        j = i - back
+        h = np.sin((lat[i] - lat[j]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[j]) * np.sin((lon[i] - lon[j]) / 2) ** 2
+        meters = 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+        return meters <= slack_meters + meters_per_second * (seconds[i] - seconds[j])
+
+    rows = np.arange(len(seconds))
+    groups, back = rows, 1
+    while True:
+        rows = rows[rows - back >= first[rows]]
+        rows = rows[seconds[rows] - seconds[rows - back] <= max_seconds]
+        if not len(rows):
+            return groups
+        apart = rows[groups[rows] != groups[rows - back]]
+        apart = apart[linked(apart, back)]
+        if back == 1:  # a chain of neighbours starts where one is not linked to the one before
+            starts = np.arange(len(seconds))
+            starts[apart] = 0
+            groups = np.maximum.accumulate(starts)
+        elif len(apart):
+            groups = _merged(groups, groups[apart], groups[apart - back])
+        back += 1
+
+
+def _with_runs(sightings: DataFrame, limits: Limits) -> DataFrame:
+    """Add ``run``, which numbers the sets of sightings of an address and hour that are linked, directly or through others of that hour."""
+    columns = ["icao24", "hour", "seconds", "at", "latitude", "longitude"]
+
+    def number(table: pa.Table) -> pa.RecordBatch:
+        """Number the runs of whole hours."""
+        new = _starts(table)
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        spots = [table[name].to_numpy() for name in ("seconds", "latitude", "longitude")]
+        groups = _linked_rows(first, *spots, limits)
+        return table.append_column("number", pa.array(groups - first)).combine_chunks().to_batches()[0]
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the hour that the next batch may go on with
+        for batch in filter(len, batches):
+            # The last row held tells whether the batch starts with another hour.
+            before = [held[-1].slice(len(held[-1]) - 1)] if held else []
+            starts = np.flatnonzero(_starts(pa.Table.from_batches([*before, batch]))[len(before) :])
+            if held and len(starts):
+                yield number(pa.Table.from_batches([*held, batch.slice(0, starts[-1])]))
+                held = []
+            elif len(starts) and starts[-1]:
+                yield number(pa.Table.from_batches([batch.slice(0, starts[-1])]))
+            held.append(batch.slice(starts[-1]) if len(starts) else batch)
+        if held:
+            yield number(pa.Table.from_batches(held))
+
+    hours = sightings.withColumn("hour", F.floor(F.col("seconds") / HOUR)).select(*columns)
+    by_time = hours.repartition("icao24", "hour").sortWithinPartitions("icao24", "hour", "seconds")
+    placed = by_time.mapInArrow(numbered, StructType([*hours.schema.fields, StructField("number", LongType())]))
+    return placed.withColumn("run", F.struct("icao24", "hour", "number")).drop("hour", "number")
+
+
+def _starts(table: pa.Table) -> np.ndarray:
+    """Whether each row has another address or hour than the one before."""
+    new = np.ones(len(table), bool)
+    for k, name in enumerate(("icao24", "hour")):
+        column = table[name].combine_chunks()
+        other = pc.fill_null(pc.not_equal(column.slice(1), column.slice(0, len(column) - 1)), True).to_numpy(zero_copy_only=False)
+        new[1:] = other if k == 0 else new[1:] | other
+    return new
 
 
 def _with_shared(aircraft: DataFrame, min_sightings: int) -> DataFrame:
@@ -66,9 +159,9 @@ def untangle_shared_addresses(
     the time between them.  Sightings without a time or place are left out;
     repeated ones count once.
 
-    Most aircraft have their address to themselves, and each of their
-    sightings is linked to the one before.  Such runs are found with a window
-    first, so only links between different runs go into the graph.
+    The sightings of an address and hour are joined to runs first.  Only links
+    across the hour are then left to find, between sightings near its start or
+    end, so a crowded address does not fill the graph with its links.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     known = F.col("position_timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -79,8 +172,11 @@ def untangle_shared_addresses(
         meters = surface_distance(*[F.col(f"{side}{name}") for side in (a, b) for name in ("latitude", "longitude")])
         return (seconds <= max_seconds) & (meters <= slack_meters + meters_per_second * seconds)
 
-    runs = stored(_with_runs(sightings.withColumn("seconds", epoch_seconds("at")), linked("before.", "")), "address_runs")
-    spots = runs.withColumns(
+    limits = (max_seconds, slack_meters, meters_per_second)
+    runs = stored(_with_runs(sightings.withColumn("seconds", epoch_seconds("at")), limits), "address_runs")
+    begins = F.col("run.hour") * HOUR
+    at_border = (F.col("seconds") - max_seconds < begins) | (F.col("seconds") + max_seconds >= begins + HOUR)
+    spots = runs.filter(at_border).withColumns(
         {
             "x": EARTH_RADIUS * F.cos(lat) * F.cos(lon),
             "y": EARTH_RADIUS * F.cos(lat) * F.sin(lon),
@@ -89,7 +185,7 @@ def untangle_shared_addresses(
     )
     reach = slack_meters + meters_per_second * max_seconds
     near = near_pairs(
-        spots, {"seconds": max_seconds, "x": reach, "y": reach, "z": reach}, F.col("a.run") < F.col("b.run"), same=["icao24"]
+        spots, {"seconds": max_seconds, "x": reach, "y": reach, "z": reach}, F.col("a.run.hour") < F.col("b.run.hour"), same=["icao24"]
     )
     links = near.filter(linked("a.", "b.")).select(F.col("a.run").alias("a"), F.col("b.run").alias("b"))
     first = F.min(F.struct("at", "latitude", "longitude")).alias("first")

@@ -10,6 +10,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from tarmac import jobs
+from tarmac.operators.graph import connected_components
+from tarmac.plans import addresses
 from tarmac.plans.addresses import untangle_shared_addresses
 from tarmac.plans.positions import EARTH_RADIUS
 from tests.conftest import data_root
@@ -75,6 +77,27 @@ def test_crossing_and_repeated_sightings(spark):
     assert untangle_shared_addresses(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_crowded_address_gives_few_links(spark, monkeypatch):
+    """Many aircraft at two distant airports send under one address, across the hour."""
+    rng = random.Random(5)
+    places = [(40.6, -73.8), (33.9, -118.4)]
+    rows = []
+    for k in range(400):
+        lat, lon = places[k % 2]
+        rows.append(("000000", START + timedelta(seconds=k), lat + rng.uniform(-0.4, 0.4), lon + rng.uniform(-0.4, 0.4)))
+    links = []
+    monkeypatch.setattr(addresses, "connected_components", lambda found: links.append(found.distinct().count()) or connected_components(found))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, 7)  # an hour comes in many batches
+    try:
+        found = sorted(map(tuple, untangle_shared_addresses(spark.createDataFrame(rows, SCHEMA)).collect()))
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert found == aircraft_of(rows)
+    assert links[0] < len(rows) / 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_given_positions(spark, folder):
     root = f"{data_root()}/{folder}"
